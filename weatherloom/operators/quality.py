@@ -138,3 +138,80 @@ def rolling_24h_stats(weather: DataFrame, hours: int = 24) -> DataFrame:
     return out.select("id", "station_id", "created_at",
                       F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")).alias("temp_mean_24h"),
                       "rows_24h")
+
+
+STATION_COMPLETENESS_DAILY_SQL = """
+SELECT station_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_rows,
+       CAST(count(DISTINCT epoch_us(created_at) // 600000000) AS INTEGER) AS slots,
+       count(DISTINCT epoch_us(created_at) // 600000000) / 144.0 AS coverage
+FROM weather GROUP BY 1, 2
+"""
+
+RESET_VALUE_REPORT_SQL = """
+SELECT station_id, count(*) AS n_rows, count(*) FILTER (WHERE ds1820_temp = 85.000) AS n_reset,
+       count(*) FILTER (WHERE ds1820_temp = 85.000) / count(*) AS share,
+       max(created_at) FILTER (WHERE ds1820_temp = 85.000) AS last_reset_at
+FROM weather GROUP BY 1
+"""
+
+SENSOR_DRIFT_DAILY_SQL = """
+SELECT station_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       avg(ds1820_temp - bmp180_temp) AS bmp_gap, count(ds1820_temp - bmp180_temp) AS n_bmp,
+       avg(ds1820_temp - am2302_temp) AS am_gap, count(ds1820_temp - am2302_temp) AS n_am
+FROM weather WHERE station_id IS NOT NULL GROUP BY 1, 2
+HAVING count(ds1820_temp - bmp180_temp) > 0 OR count(ds1820_temp - am2302_temp) > 0
+"""
+
+SILENT_STATIONS_SQL = """
+WITH t AS (SELECT max(created_at) AS as_of FROM weather)
+SELECT s.station_id, s.station_code,
+       (SELECT max(w.created_at) FROM weather w WHERE w.station_id = s.station_id AND w.created_at <= t.as_of)
+       AS last_seen
+FROM stations s, t
+WHERE s.installed_at <= t.as_of AND (s.retired_at IS NULL OR s.retired_at > t.as_of)
+  AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.station_id = s.station_id
+                  AND w.created_at > t.as_of - INTERVAL 24 HOUR AND w.created_at <= t.as_of)
+"""
+
+GAP_REPORT_SQL = """
+SELECT station_id, prev AS gap_start, created_at AS gap_end,
+       (epoch_us(created_at) - epoch_us(prev)) / 60e6 AS gap_minutes
+FROM (SELECT station_id, created_at,
+             lag(created_at) OVER (PARTITION BY station_id ORDER BY created_at, id) AS prev
+      FROM weather WHERE station_id IS NOT NULL)
+WHERE prev IS NOT NULL AND epoch_us(created_at) - epoch_us(prev) > 30 * 60e6
+"""
+
+STUCK_VALUES_SQL = """
+WITH o AS (SELECT station_id, created_at, id, ds1820_temp,
+                  lag(ds1820_temp) OVER w AS prev, row_number() OVER w AS rn
+           FROM weather WHERE station_id IS NOT NULL
+           WINDOW w AS (PARTITION BY station_id ORDER BY created_at, id)),
+s AS (SELECT *, sum(CASE WHEN rn = 1 OR prev IS NULL OR prev <> ds1820_temp THEN 1 ELSE 0 END)
+                OVER (PARTITION BY station_id ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS grp
+      FROM o WHERE ds1820_temp IS NOT NULL)
+SELECT station_id, min(created_at) AS first_at, max(created_at) AS last_at, max(ds1820_temp) AS value,
+       count(*) AS length
+FROM s GROUP BY station_id, grp HAVING count(*) >= 6
+"""
+
+DEDUPE_WEATHER_SQL = """
+WITH o AS (SELECT *, lag(created_at) OVER (PARTITION BY station_id, ds1820_temp, am2302_temp, am2302_humidity,
+                                           bmp180_temp, bmp180_pressure ORDER BY created_at, id) AS prev
+           FROM weather),
+c AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(created_at) - epoch_us(prev) > 60000000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY station_id, ds1820_temp, am2302_temp, am2302_humidity, bmp180_temp,
+                      bmp180_pressure ORDER BY created_at, id ROWS UNBOUNDED PRECEDING) AS chain
+      FROM o)
+SELECT id, station_id, ds1820_temp, am2302_temp, am2302_humidity, bmp180_temp, bmp180_pressure, created_at
+FROM c
+QUALIFY id = min(id) OVER (PARTITION BY station_id, ds1820_temp, am2302_temp, am2302_humidity, bmp180_temp,
+                           bmp180_pressure, chain)
+"""
+
+ROLLING_24H_STATS_SQL = """
+SELECT id, station_id, created_at, avg(ds1820_temp) OVER w AS temp_mean_24h, count(*) OVER w AS rows_24h
+FROM weather
+WINDOW w AS (PARTITION BY station_id ORDER BY created_at
+             RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+"""

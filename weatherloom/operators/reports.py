@@ -127,3 +127,30 @@ def station_health_daily(raw_reads: DataFrame, known_attempts: DataFrame, resolv
         F.coalesce(F.sum("_attempts"), F.lit(0)).cast("long").alias("attempts"))
     return g.select("station_id", "day", "runs", "complete", (F.col("runs") - F.col("complete")).alias("aborted"),
                     "outlier_runs", "delivered", "attempts")
+
+
+LATE_RUNS_SQL = """
+SELECT run_id, max(station_id) AS station_id, max(read_at) AS last_read_at, max(received_at) AS received_at,
+       (epoch_us(max(received_at)) - epoch_us(max(read_at))) / 3600e6 AS delay_hours
+FROM raw_reads GROUP BY run_id HAVING delay_hours > 1 AND delay_hours <= 168
+"""
+
+CLOCK_FAULT_RUNS_SQL = """
+SELECT run_id, max(station_id) AS station_id, min(read_at) AS min_read_at, max(read_at) AS max_read_at,
+       max(received_at) AS received_at,
+       (epoch_us(max(received_at)) - epoch_us(max(read_at))) / 86400e6 AS offset_days
+FROM raw_reads GROUP BY run_id
+HAVING bool_or(read_at > received_at + INTERVAL 5 MINUTE OR read_at < received_at - INTERVAL 7 DAY)
+"""
+
+TOP_STATIONS_BY_ATTEMPTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, station_id) AS INTEGER) AS rank, station_id,
+       count(*) AS attempts, count(*) / (SELECT count(*) FROM raw_reads) AS share
+FROM raw_reads GROUP BY station_id ORDER BY rank LIMIT 10
+"""
+
+STATION_LAST_SEEN_SQL = """
+SELECT station_id, max(read_at) AS last_read_at, max(received_at) AS last_received_at,
+       arg_max(run_id, (read_at, run_id)) AS last_run_id, count(DISTINCT run_id) AS runs
+FROM raw_reads GROUP BY station_id
+"""
