@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weatherloom.operators import approx as AP
 from weatherloom.operators import attempts as A
 from weatherloom.operators import deliveries as D
 from weatherloom.operators import extract as X
+from weatherloom.operators import models as M
 from weatherloom.operators import quality as Q
 from weatherloom.operators import reports as R
 from weatherloom.operators import resolve as V
@@ -294,3 +296,48 @@ def merge_clean_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the log in half-year arrival batches into a run-keyed table."""
     bounds = [f"{y}-{m:02d}-01T00:00:00Z" for y in (2024, 2025) for m in (1, 7)] + ["2026-01-01T00:00:00Z"]
     return ST.merge_clean_runs(spark, _raw(spark, folder), work_dir(spark, "merged_runs"), bounds)
+
+
+# Approximate summaries --------------------------------------------------------------------------
+
+def approx_daily_temp_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_daily_temp_quantiles(_weather(spark, folder))
+
+
+def approx_distinct_runs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_distinct_runs_daily(_raw(spark, folder))
+
+
+def approx_heavy_stations(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_heavy_stations(_raw(spark, folder))
+
+
+def approx_weather_quantiles(spark: SparkSession, folder: str, quantiles=DEFAULT_QUANTILES, start=None,
+                             end=None) -> DataFrame:
+    return AP.approx_weather_quantiles(_weather(spark, folder), quantiles, start, end)
+
+
+# Models -----------------------------------------------------------------------------------------
+
+def sigma_clip_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return M.sigma_clip_daily(_weather(spark, folder))
+
+
+def station_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return M.station_climate_clusters(_weather(spark, folder), read_table(spark, folder, "stations"))
+
+
+def run_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return M.run_anomaly_scores(C.clean_runs(_raw(spark, folder)))
+
+
+def impute_missing_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return M.impute_missing_measures(_weather(spark, folder))
+
+
+def forecast_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    return M.forecast_hourly_temperature(_weather(spark, folder))
+
+
+def predict_sensor_failure(spark: SparkSession, folder: str) -> DataFrame:
+    return M.predict_sensor_failure(A.attempt_table(_raw(spark, folder)))
