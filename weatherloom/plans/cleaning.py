@@ -83,14 +83,16 @@ def write_time_partitioned(df: DataFrame, path: str, mode: str = "overwrite") ->
      .write.mode(mode).partitionBy("created_date").parquet(path))
 
 
-def write_clean_runs(raw_reads: DataFrame, out_path: str, quarantine_path: str) -> None:
+def write_clean_runs(raw_reads: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
     """Write clean runs partitioned by UTC date of ``created_at`` and quarantine overflowing runs.
 
     Both writes overwrite their folders, so rerunning the job gives the same
     tables.  The per-run result is checkpointed once to the shared checkpoint
-    folder so both outputs read it without recomputing the log.
+    folder so both outputs, and the returned accepted rows, read it without
+    recomputing the log.
     """
     wide = run_stages(raw_reads).wide.checkpoint()
     accepted, rejected = split_clean(wide)
     write_time_partitioned(accepted, out_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)
+    return accepted

@@ -196,8 +196,7 @@ def pivot_runs(spark: SparkSession, folder: str) -> DataFrame:
 def clean_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The collector job: writes clean runs by UTC date and a quarantine, returns the written table."""
     out, quarantine = work_dir(spark, "clean_runs"), work_dir(spark, "clean_runs_quarantine")
-    C.write_clean_runs(_raw(spark, folder), out, quarantine)
-    return spark.read.parquet(out).select(*C.CLEAN_COLUMNS)
+    return C.write_clean_runs(_raw(spark, folder), out, quarantine)
 
 
 def failure_report(spark: SparkSession, folder: str) -> DataFrame:
