@@ -33,8 +33,8 @@ def test_summaries_stay_on_the_jvm(spark, small_dir):
 def test_bucket_numbering_is_chunked(spark, small_dir):
     weather = read_table(spark, small_dir, "weather")
     plan = S.assign_buckets(weather, 24)._jdf.queryExecution().sparkPlan().toString()
-    row_windows = [line for line in plan.splitlines() if "Window [" in line and "_unit" in line]
-    assert row_windows and all("_chunk" in line for line in row_windows)
+    row_windows = [line for line in plan.splitlines() if "Window [" in line and "created_at" in line]
+    assert row_windows and all(re.search(r"\], \[_chunk#\d+L\], \[created_at", line) for line in row_windows)
 
 
 def test_cleaning_shuffles_once_on_run_id(spark, small_dir):
