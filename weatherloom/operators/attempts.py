@@ -44,13 +44,13 @@ def attempt_table(raw_reads: DataFrame, by_run: bool = False) -> DataFrame:
                                 "payload", "parsed", "temperature", "humidity", "pressure", "sane")
 
 
-def usable_attempts(raw_reads: DataFrame, tries: int = MAX_TRIES, by_run: bool = False) -> DataFrame:
-    """Flagged attempts ``1..tries``, one row per (run_id, sensor, call_seq, attempt).
+def pick_usable(attempts: DataFrame, tries: int = MAX_TRIES) -> DataFrame:
+    """From an attempt table, tries ``1..tries`` with one row per (run_id, sensor, call_seq, attempt).
 
     Rows repeating a key with different content count once: the one with
     the smallest non-null payload (then earliest read) wins.
     """
-    a = attempt_table(raw_reads.where(F.col("attempt").between(1, tries)), by_run=by_run)
+    a = attempts.where(F.col("attempt").between(1, tries))
     fields = ["payload", "read_at", "received_at", "station_id", "parsed", "sane",
               "temperature", "humidity", "pressure"]
     pick = F.min(F.struct(F.col("payload").isNull().alias("_no_payload"), *[F.col(c) for c in fields]))
@@ -62,6 +62,11 @@ def usable_attempts(raw_reads: DataFrame, tries: int = MAX_TRIES, by_run: bool =
                       F.col("_r.pressure").alias("pressure"), F.col("_r.sane").alias("sane"))
 
 
+def usable_attempts(raw_reads: DataFrame, tries: int = MAX_TRIES, by_run: bool = False) -> DataFrame:
+    """Flagged attempts ``1..tries`` of the raw log, one row per (run_id, sensor, call_seq, attempt)."""
+    return pick_usable(attempt_table(raw_reads.where(F.col("attempt").between(1, tries)), by_run=by_run), tries)
+
+
 def quarantine_raw_reads(raw_reads: DataFrame) -> DataFrame:
     """Distinct raw rows that cannot contribute a reading, with the first reason that applies.
 

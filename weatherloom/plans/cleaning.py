@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.timecols import utc_date
-from weatherloom.operators.attempts import usable_attempts
+from weatherloom.operators.attempts import attempt_table, pick_usable
 from weatherloom.operators.resolve import final_readings, resolve_attempts, runs_wide
 from weatherloom.schemas import MEASURE_TYPES
 
@@ -28,18 +28,29 @@ CLEAN_COLUMNS = ["run_id", "station_id", *MEASURE_TYPES, "created_at", "median_t
 class RunStages:
     """Intermediate tables of the collector job, all partitioned by ``run_id``."""
 
+    all_attempts: DataFrame
     attempts: DataFrame
     resolved: DataFrame
     finals: DataFrame
     wide: DataFrame
 
 
-def run_stages(raw_reads: DataFrame) -> RunStages:
-    """Build the per-run stages after a single shuffle on ``run_id``."""
-    attempts = usable_attempts(raw_reads, by_run=True)
+def run_stages(raw_reads: DataFrame, materialize: bool = False) -> RunStages:
+    """Build the per-run stages after a single shuffle on ``run_id``.
+
+    With ``materialize=True`` the attempt table (every distinct attempt of a
+    known sensor, recognised and flagged) is checkpointed once to the shared
+    checkpoint folder.  Queries that branch into several aggregates then read
+    it instead of scanning and recognising the log once per branch; the
+    checkpoint keeps the ``run_id`` partitioning, so no branch shuffles again.
+    """
+    all_attempts = attempt_table(raw_reads, by_run=True)
+    if materialize:
+        all_attempts = all_attempts.checkpoint()
+    attempts = pick_usable(all_attempts)
     resolved = resolve_attempts(attempts)
     finals = final_readings(resolved)
-    return RunStages(attempts, resolved, finals, runs_wide(finals))
+    return RunStages(all_attempts, attempts, resolved, finals, runs_wide(finals))
 
 
 def overflow_expr(df: DataFrame) -> Column:

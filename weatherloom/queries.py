@@ -205,9 +205,9 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aborted_runs(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder).repartition("run_id")
+    raw = _raw(spark, folder)
     stages = C.run_stages(raw)
-    return V.aborted_runs(A.attempt_table(raw), _run_stations(raw), stages.resolved)
+    return V.aborted_runs(stages.all_attempts, _run_stations(raw), stages.resolved)
 
 
 def ingest_raw_reads(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,11 +240,11 @@ def top_stations_by_attempts(spark: SparkSession, folder: str, k: int = 10) -> D
 
 
 def station_health_daily(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder).repartition("run_id")
+    raw = _raw(spark, folder)
     stages = C.run_stages(raw)
     clean = C.split_clean(stages.wide)[0]
     outcomes = D.delivery_outcomes(read_table(spark, folder, "deliveries"))
-    return R.station_health_daily(raw, A.attempt_table(raw), stages.resolved, clean, outcomes)
+    return R.station_health_daily(raw, stages.all_attempts, stages.resolved, clean, outcomes)
 
 
 # Deliveries -------------------------------------------------------------------------------------
