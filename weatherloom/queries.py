@@ -340,3 +340,7 @@ def forecast_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_sensor_failure(spark: SparkSession, folder: str) -> DataFrame:
     return M.predict_sensor_failure(A.attempt_table(_raw(spark, folder)))
+
+
+def station_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return M.station_offsets(_weather(spark, folder))
