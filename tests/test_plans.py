@@ -42,3 +42,10 @@ def test_cleaning_shuffles_once_on_run_id(spark, small_dir):
     plan = _plan(C.run_stages(raw).wide)
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) == 1 and "run_id" in exchanges[0]
+
+
+def test_views_answer_sql(spark, small_dir):
+    weather = read_table(spark, small_dir, "weather")
+    S.register_views(weather, prefix="t_")
+    got = spark.sql("SELECT count(*) AS n FROM t_weather_daily").first().n
+    assert got == S.weather_daily(weather).count()

@@ -24,7 +24,7 @@ def dedupe_raw_reads(raw_reads: DataFrame) -> DataFrame:
     return raw_reads.select(*RAW_COLUMNS).distinct()
 
 
-def attempt_table(raw_reads: DataFrame, by_run: bool = False) -> DataFrame:
+def attempt_table(raw_reads: DataFrame, by_run: bool = False, distinct: bool = True) -> DataFrame:
     """Flagged readings of the distinct raw rows of known sensors, every attempt kept.
 
     Readings are recognised on the scan itself (a narrow step), before any
@@ -33,13 +33,16 @@ def attempt_table(raw_reads: DataFrame, by_run: bool = False) -> DataFrame:
     again.  With ``by_run=True`` the rows are then hash-partitioned by
     ``run_id`` once, and copy removal and every per-run step reuse that.
     Readings depend only on raw columns, so removing copies after recognising
-    them equals recognising the distinct rows.
+    them equals recognising the distinct rows.  ``distinct=False`` skips copy
+    removal for callers that collapse copies themselves (``pick_usable`` does).
     """
     df = raw_reads.select(*RAW_COLUMNS).withColumn("_canon", canonical_sensor(F.col("sensor")))
     df = with_readings(df.where(F.col("_canon").isin(*SENSORS)), canonical="_canon")
     if by_run:
         df = df.repartition("run_id")
-    df = df.distinct().withColumn("sensor", F.col("_canon")).drop("_canon")
+    if distinct:
+        df = df.distinct()
+    df = df.withColumn("sensor", F.col("_canon")).drop("_canon")
     return flag_sane(df).select("run_id", "station_id", "sensor", "call_seq", "attempt", "read_at", "received_at",
                                 "payload", "parsed", "temperature", "humidity", "pressure", "sane")
 

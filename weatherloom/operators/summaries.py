@@ -251,3 +251,15 @@ def weather_quantiles_by_station(weather: DataFrame, quantiles, start=None, end=
     """``weather_quantiles`` done separately for every station, each with its own count and width."""
     numbered = assign_buckets(weather, quantiles, start, end, by=("station_id",))
     return _bucket_stats(numbered, ["station_id"]).orderBy("station_id", "time")
+
+
+def register_views(weather: DataFrame, prefix: str = "") -> None:
+    """Register the daily and hourly summaries of ``weather`` as temporary views for SQL users.
+
+    The views stay lazy: each query over them re-reads ``weather``, so they
+    always reflect its current rows.
+    """
+    weather_daily(weather).createOrReplaceTempView(f"{prefix}weather_daily")
+    weather_hourly(weather).createOrReplaceTempView(f"{prefix}weather_hourly")
+    weather_daily_by_station(weather).createOrReplaceTempView(f"{prefix}weather_daily_by_station")
+    weather_hourly_by_station(weather).createOrReplaceTempView(f"{prefix}weather_hourly_by_station")

@@ -19,6 +19,7 @@ from weatherloom.functions.timecols import utc_date
 from weatherloom.operators.attempts import attempt_table, pick_usable
 from weatherloom.operators.resolve import final_readings, resolve_attempts, runs_wide
 from weatherloom.schemas import MEASURE_TYPES
+from weatherloom.session import cut_lineage
 
 CLEAN_COLUMNS = ["run_id", "station_id", *MEASURE_TYPES, "created_at", "median_temp", "outlier_count",
                  "first_outlier", "status"]
@@ -46,8 +47,10 @@ def run_stages(raw_reads: DataFrame, materialize: bool = False) -> RunStages:
     """
     all_attempts = attempt_table(raw_reads, by_run=True)
     if materialize:
-        all_attempts = all_attempts.checkpoint()
-    attempts = pick_usable(all_attempts)
+        all_attempts = cut_lineage(all_attempts)
+        attempts = pick_usable(all_attempts)
+    else:
+        attempts = pick_usable(attempt_table(raw_reads, by_run=True, distinct=False))
     resolved = resolve_attempts(attempts)
     finals = final_readings(resolved)
     return RunStages(all_attempts, attempts, resolved, finals, runs_wide(finals))
@@ -102,7 +105,7 @@ def write_clean_runs(raw_reads: DataFrame, out_path: str, quarantine_path: str)
     folder so both outputs, and the returned accepted rows, read it without
     recomputing the log.
     """
-    wide = run_stages(raw_reads).wide.checkpoint()
+    wide = cut_lineage(run_stages(raw_reads).wide)
     accepted, rejected = split_clean(wide)
     write_time_partitioned(accepted, out_path)
     rejected.write.mode("overwrite").parquet(quarantine_path)

@@ -50,3 +50,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint directory."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "weatherloom", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Survives executor loss (the data lives in the shared folder, not on an
+    executor) and keeps the plan of later steps short.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

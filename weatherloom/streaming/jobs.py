@@ -31,6 +31,7 @@ from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import enforce_schema, parse_submissions
 from weatherloom.plans.cleaning import CLEAN_COLUMNS, run_stages, split_clean
 from weatherloom.streaming.store import BatchStore
+from weatherloom.session import cut_lineage
 
 COLLECTOR_TRIGGER = "10 minutes"
 
@@ -115,7 +116,7 @@ def stream_clean_runs(spark: SparkSession, landing: str, root: str, files_per_ba
 
     def process(batch: DataFrame, batch_id: int):
         _, history, _ = register_attempts(spark, batch, batch_id, attempts)
-        history = history.checkpoint()
+        history = cut_lineage(history)
         accepted, rejected = _clean_of(history)
         runs = history.select("run_id").distinct()
         rows = runs.join(accepted.withColumn("present", F.lit(True)), "run_id", "left")
@@ -271,7 +272,7 @@ def stream_log_counters(spark: SparkSession, landing: str, root: str, files_per_
 
     def process(batch: DataFrame, batch_id: int):
         new_rows, history, older = register_attempts(spark, batch, batch_id, attempts)
-        new_rows = new_rows.checkpoint()
+        new_rows = cut_lineage(new_rows)
         flagged = attempt_table(new_rows).where(F.col("attempt") <= MAX_TRIES)
         failures.write(flagged.groupBy("station_id", "sensor", utc_hour("read_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("parsed")).alias("unparsed"),
