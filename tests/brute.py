@@ -141,3 +141,63 @@ def wide(resolved):
                          first_outlier=outl[0] if outl else None,
                          status="agreed" if not outl else "outlier_kept"))
     return pd.DataFrame(rows)
+
+
+def failure_report(raw):
+    u = usable(raw)
+    first_sane = u[u["sane"]].groupby(["run_id", "sensor", "call_seq"])["attempt"].min()
+    key = list(zip(u["run_id"], u["sensor"], u["call_seq"]))
+    stop = [first_sane.get(k) for k in key]
+    tried = u[[s is None or pd.isna(s) or a <= s for s, a in zip(stop, u["attempt"])]]
+    res = resolve(raw)
+    fin = finals(res)
+    rows = []
+    for s in SENSORS:
+        t = tried[tried["sensor"] == s]
+        r = res[res["sensor"] == s]
+        rows.append(dict(sensor=s, failed_reads=int((~t["parsed"]).sum()),
+                         failed_sanity=int((t["parsed"] & ~t["sane"]).sum()),
+                         fallbacks=int((r["resolution"] == "fallback").sum()),
+                         aborts=int(((r["call_seq"] == 1) & (r["resolution"] == "failed")).sum()),
+                         outliers=int(fin[(fin["sensor"] == s) & fin["outlier"]].shape[0])))
+    return pd.DataFrame(rows)
+
+
+def aborted_runs(raw):
+    res = resolve(raw)
+    done = complete(res)
+    known = attempts(raw)
+    ok = res[(res["call_seq"] == 1) & (res["resolution"] != "failed")]
+    rows = []
+    for run, g in raw.groupby("run_id"):
+        if run in done:
+            continue
+        k = known[known["run_id"] == run]
+        oks = set(ok[ok["run_id"] == run]["sensor"])
+        rows.append(dict(run_id=run, station_id=g["station_id"].max(),
+                         abort_sensor=next(s for s in SENSORS if s not in oks), n_attempts=len(k),
+                         last_read_at=k["read_at"].max() if len(k) else None))
+    return pd.DataFrame(rows)
+
+
+FORM_NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+FORM_MEASURES = ["ds1820_temp", "am2302_temp", "am2302_humidity", "bmp180_temp", "bmp180_pressure"]
+
+
+def parse_form(body):
+    """(values by measure, bad_value) for one form body."""
+    from urllib.parse import parse_qsl
+    fields = {}
+    for name, value in parse_qsl(body, keep_blank_values=True):
+        fields[name] = value
+    values, bad = {}, False
+    for m in FORM_MEASURES:
+        if m not in fields:
+            values[m] = None
+            continue
+        text = fields[m].strip(" \t\n\r\x0b\x0c")
+        if FORM_NUMBER.fullmatch(text):
+            values[m] = float(text)
+        else:
+            values[m], bad = None, True
+    return values, bad
