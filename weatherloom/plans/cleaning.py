@@ -88,10 +88,11 @@ def write_time_partitioned(df: DataFrame, path: str, mode: str = "overwrite") ->
 
     Range partitioning on ``created_at`` gives balanced tasks that each cover a
     short time span, so no single busy date lands in one task and row-group
-    statistics stay tight for time-range scans.
+    statistics stay tight for time-range scans.  Sorting by date first meets
+    the writer's own ordering on the partition column, so it adds no sort.
     """
     (df.withColumn("created_date", utc_date("created_at"))
-     .repartitionByRange("created_at").sortWithinPartitions("created_at")
+     .repartitionByRange("created_at").sortWithinPartitions("created_date", "created_at")
      .write.mode(mode).partitionBy("created_date").parquet(path))
 
 

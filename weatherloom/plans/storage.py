@@ -54,7 +54,7 @@ def ingest_raw_reads(spark: SparkSession, source: str, table: str, quarantine: s
     check_schema(spark, source, schemas.RAW_READS)
     raw = spark.read.schema(schemas.RAW_READS).parquet(source)
     rows = attempt_table(raw).withColumn("read_date", utc_date("read_at"))
-    (rows.repartitionByRange("read_at").sortWithinPartitions("read_at")
+    (rows.repartitionByRange("read_at").sortWithinPartitions("read_date", "read_at")
      .write.mode("overwrite").partitionBy("read_date").parquet(table))
     quarantine_raw_reads(raw).write.mode("overwrite").parquet(quarantine)
     return spark.read.parquet(table)
@@ -79,7 +79,7 @@ def _append(spark: SparkSession, new_rows: DataFrame, target: str, key: str, las
     numbered = running_count(new_rows, [], ts, [F.col(c) for c in order], name="_n")
     out = numbered.withColumn("id", F.coalesce(last_id, F.lit(0)).cast("long") + F.col("_n")).drop("_n")
     out = out.withColumn("load_id", F.lit(load)).withColumn("created_date", utc_date("created_at"))
-    (out.repartitionByRange("created_at").sortWithinPartitions("created_at")
+    (out.repartitionByRange("created_at").sortWithinPartitions("created_date", "created_at")
      .write.mode("append").partitionBy("created_date").parquet(target))
     return spark.read.parquet(target).where(F.col("load_id") == load)
 
@@ -118,7 +118,8 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, weather: Dat
                              F.coalesce(existing.select(F.max("id")).scalar(), F.lit(0)))
     rows = assign_defaults(accepted, last_id).withColumn("load_id", F.lit(_next_load(existing)))
     (rows.withColumn("created_date", utc_date("created_at")).repartitionByRange("created_at")
-     .sortWithinPartitions("created_at").write.mode("append").partitionBy("created_date").parquet(target))
+     .sortWithinPartitions("created_date", "created_at").write.mode("append").partitionBy("created_date")
+     .parquet(target))
     appended = spark.read.parquet(target).select(*WEATHER_COLUMNS)
     return weather.select(*WEATHER_COLUMNS).unionByName(appended)
 
