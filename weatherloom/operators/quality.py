@@ -121,23 +121,53 @@ def dedupe_weather(weather: DataFrame, seconds: int = 60) -> DataFrame:
 def rolling_24h_stats(weather: DataFrame, hours: int = 24) -> DataFrame:
     """For every row, the station's mean temperature and row count over ``(t - hours, t]``.
 
-    Each row is placed in its own UTC-day partition and, as context only, in
-    the next day's, so a per-(station, day) range window sees every row of the
-    trailing period without one task holding a whole station.
+    Works on UTC-hour chunks so no task holds more than one station-hour.
+    The trailing period of a row at ``t`` in hour ``H`` splits into three parts:
+
+    * the whole hours ``H - hours + 1 .. H - 1``, summed from a per-hour
+      table whose window runs over hours only;
+    * hour ``H`` up to ``t`` (ties included), a running window inside the chunk;
+    * hour ``H - hours`` after ``t - hours``: that hour's total minus a running
+      sum at a probe row placed in that chunk at exactly ``t - hours``.
+
+    Each row is thus present twice (itself and its probe), and every part is exact.
     """
-    if hours > 24:
-        raise ValueError("the trailing window may span at most one day")
-    df, g = group_columns(weather.select("id", "station_id", "created_at", "ds1820_temp"), ["station_id"])
-    day = chunk_of("created_at", SECONDS_PER_DAY)
-    df = df.withColumn("_day", F.explode(F.array(day, day + 1))).withColumn("_own", F.col("_day") == day)
-    w = (Window.partitionBy(*g, "_day").orderBy(F.unix_micros("created_at"))
-         .rangeBetween(-(hours * 3600 * 1_000_000 - 1), 0))
-    t = F.col("ds1820_temp")
-    out = (df.withColumn("_sum", F.sum(t).over(w)).withColumn("_n", F.count(t).over(w))
-           .withColumn("rows_24h", F.count(F.lit(1)).over(w)).where(F.col("_own")))
+    span = hours * 3600 * 1_000_000
+    base, g = group_columns(weather.select("id", "station_id", "created_at", "ds1820_temp"), ["station_id"])
+    base = base.withColumn("_t", F.unix_micros("created_at")).withColumn("_h", chunk_of("created_at", 3600))
+    x = F.col("ds1820_temp")
+    data = base.select("id", *g, "_t", F.col("_h").alias("_chunk"), F.lit(False).alias("_probe"),
+                       x.alias("_x"), F.lit(1).cast("long").alias("_one"))
+    probes = base.select("id", *g, (F.col("_t") - span).alias("_t"), (F.col("_h") - hours).alias("_chunk"),
+                         F.lit(True).alias("_probe"), F.lit(None).cast("decimal(6,3)").alias("_x"),
+                         F.lit(0).cast("long").alias("_one"))
+    inside = Window.partitionBy(*g, "_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    running = data.unionByName(probes).select(
+        "id", "_probe", F.sum("_x").over(inside).alias("_s"), F.count("_x").over(inside).alias("_n"),
+        F.sum("_one").over(inside).alias("_r"))
+    own = running.where(~F.col("_probe")).select("id", "_s", "_n", "_r")
+    back = running.where(F.col("_probe")).select("id", F.col("_s").alias("_ps"), F.col("_n").alias("_pn"),
+                                                 F.col("_r").alias("_pr"))
+    per_hour = base.groupBy(*g, "_h").agg(F.sum(x).alias("_hs"), F.count(x).alias("_hn"),
+                                          F.count(F.lit(1)).alias("_hr"))
+    by_hour = Window.partitionBy(*g).orderBy("_h")
+    full = by_hour.rangeBetween(-(hours - 1), -1)
+    edge = by_hour.rangeBetween(-hours, -hours)
+    per_hour = per_hour.select(
+        *g, "_h",
+        F.sum("_hs").over(full).alias("_fs"), F.sum("_hn").over(full).alias("_fn"), F.sum("_hr").over(full).alias("_fr"),
+        F.sum("_hs").over(edge).alias("_es"), F.sum("_hn").over(edge).alias("_en"), F.sum("_hr").over(edge).alias("_er"))
+    out = (base.select("id", "station_id", "created_at", *g, "_h").join(own, "id").join(back, "id")
+           .join(per_hour, [*g, "_h"]))
+
+    def zero(c):
+        return F.coalesce(F.col(c), F.lit(0))
+    total_s = zero("_s") + zero("_fs") + zero("_es") - zero("_ps")
+    total_n = zero("_n") + zero("_fn") + zero("_en") - zero("_pn")
+    total_r = zero("_r") + zero("_fr") + zero("_er") - zero("_pr")
     return out.select("id", "station_id", "created_at",
-                      F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")).alias("temp_mean_24h"),
-                      "rows_24h")
+                      F.when(total_n > 0, total_s.cast("double") / total_n).alias("temp_mean_24h"),
+                      total_r.cast("long").alias("rows_24h"))
 
 
 STATION_COMPLETENESS_DAILY_SQL = """
