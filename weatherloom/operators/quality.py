@@ -101,21 +101,24 @@ def dedupe_weather(weather: DataFrame, seconds: int = 60) -> DataFrame:
     """Drop doubly stored posts: keep the smallest id of each chain of equal rows at most ``seconds`` apart.
 
     Rows are copies when station and all five measures are equal (null equal
-    to null).  Copies are grouped by content, ordered by time, split into
-    chains where consecutive rows are more than ``seconds`` apart, and only
-    each chain's smallest id is kept.
+    to null).  Only rows whose content occurs more than once can be copies, so
+    a first aggregation picks those groups; within them rows are ordered by
+    time, split into chains where consecutive rows are more than ``seconds``
+    apart, and every row but each chain's smallest id is dropped.
     """
     content = ["station_id", *MEASURES]
-    df = weather.select("id", *content, "created_at")
-    df = previous_row(df, content, "created_at", ["created_at", "id"], ["created_at"], chunk_seconds=SECONDS_PER_DAY)
+    df, g = group_columns(weather.select("id", *content, "created_at"), content, prefix="_c")
+    repeated = df.groupBy(*g).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
+    candidates = df.join(repeated, g, "left_semi").drop(*g)
+    chained = previous_row(candidates, content, "created_at", ["created_at", "id"], ["created_at"])
     step = F.unix_micros("created_at") - F.unix_micros("prev_created_at")
-    df = df.withColumn("_start", ~F.col("has_prev") | (step > F.lit(seconds * 1_000_000)))
-    df = running_count(df.drop("prev_created_at", "has_prev"), content, "created_at",
-                       [F.col("created_at"), F.col("id")], name="_chain", flag=F.col("_start"),
-                       chunk_seconds=SECONDS_PER_DAY)
-    df, g = group_columns(df, content)
-    keep = df.groupBy(*g, "_chain").agg(F.min("id").alias("id")).select("id")
-    return weather.join(keep, "id", "left_semi")
+    chained = chained.withColumn("_start", ~F.col("has_prev") | (step > F.lit(seconds * 1_000_000)))
+    chained = running_count(chained.drop("prev_created_at", "has_prev"), content, "created_at",
+                            [F.col("created_at"), F.col("id")], name="_chain", flag=F.col("_start"))
+    chained, cg = group_columns(chained, content, prefix="_c")
+    chained = chained.withColumn("_first", F.min("id").over(Window.partitionBy(*cg, "_chain")))
+    dropped = chained.where(F.col("id") != F.col("_first")).select("id")
+    return weather.join(dropped, "id", "left_anti")
 
 
 def rolling_24h_stats(weather: DataFrame, hours: int = 24) -> DataFrame:
@@ -137,15 +140,16 @@ def rolling_24h_stats(weather: DataFrame, hours: int = 24) -> DataFrame:
     base = base.withColumn("_t", F.unix_micros("created_at")).withColumn("_h", chunk_of("created_at", 3600))
     x = F.col("ds1820_temp")
     data = base.select("id", *g, "_t", F.col("_h").alias("_chunk"), F.lit(False).alias("_probe"),
-                       x.alias("_x"), F.lit(1).cast("long").alias("_one"))
+                       x.alias("_x"), F.lit(1).cast("long").alias("_one"), "station_id", "created_at")
     probes = base.select("id", *g, (F.col("_t") - span).alias("_t"), (F.col("_h") - hours).alias("_chunk"),
                          F.lit(True).alias("_probe"), F.lit(None).cast("decimal(6,3)").alias("_x"),
-                         F.lit(0).cast("long").alias("_one"))
+                         F.lit(0).cast("long").alias("_one"), F.lit(None).cast("long").alias("station_id"),
+                         F.lit(None).cast("timestamp").alias("created_at"))
     inside = Window.partitionBy(*g, "_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     running = data.unionByName(probes).select(
-        "id", "_probe", F.sum("_x").over(inside).alias("_s"), F.count("_x").over(inside).alias("_n"),
-        F.sum("_one").over(inside).alias("_r"))
-    own = running.where(~F.col("_probe")).select("id", "_s", "_n", "_r")
+        "id", *g, "_chunk", "_probe", "station_id", "created_at", F.sum("_x").over(inside).alias("_s"),
+        F.count("_x").over(inside).alias("_n"), F.sum("_one").over(inside).alias("_r"))
+    own = running.where(~F.col("_probe")).withColumnRenamed("_chunk", "_h")
     back = running.where(F.col("_probe")).select("id", F.col("_s").alias("_ps"), F.col("_n").alias("_pn"),
                                                  F.col("_r").alias("_pr"))
     per_hour = base.groupBy(*g, "_h").agg(F.sum(x).alias("_hs"), F.count(x).alias("_hn"),
@@ -157,8 +161,7 @@ def rolling_24h_stats(weather: DataFrame, hours: int = 24) -> DataFrame:
         *g, "_h",
         F.sum("_hs").over(full).alias("_fs"), F.sum("_hn").over(full).alias("_fn"), F.sum("_hr").over(full).alias("_fr"),
         F.sum("_hs").over(edge).alias("_es"), F.sum("_hn").over(edge).alias("_en"), F.sum("_hr").over(edge).alias("_er"))
-    out = (base.select("id", "station_id", "created_at", *g, "_h").join(own, "id").join(back, "id")
-           .join(per_hour, [*g, "_h"]))
+    out = own.join(back, "id").join(per_hour, [*g, "_h"])
 
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0))
