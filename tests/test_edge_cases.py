@@ -231,3 +231,23 @@ def test_enforce_schema_reasons(spark):
     assert got[2].reject_reason == "bad_value"
     assert got[3].reject_reason == "overflow" and got[3].am2302_humidity is None
     assert got[4].reject_reason is None and float(got[4].ds1820_temp) == 85.0
+
+
+def test_enforce_stored_types_rejects_null_time_and_overflow(spark):
+    df = spark.createDataFrame([(1, 1, 21.0, None, 99.95, None, None, T0), (2, 1, 21.0, None, 50.0, None, None, None),
+                                (3, 1, 21.0, None, 50.0, None, None, T0)],
+                               "id long, station_id long, ds1820_temp double, am2302_temp double, "
+                               "am2302_humidity double, bmp180_temp double, bmp180_pressure double, "
+                               "created_at timestamp")
+    got = {r.id: r.rejected for r in C.enforce_stored_types(df).collect()}
+    assert got == {1: True, 2: True, 3: False}
+
+
+def test_assign_defaults_fills_missing_time(spark):
+    later = T0 + timedelta(days=1)
+    rows = [(5, 1, None, "ds1820_temp=1"), (6, 1, T0, "ds1820_temp=2")]
+    enforced = U.enforce_schema(U.parse_submissions(spark.createDataFrame(
+        rows, "submission_id long, station_id long, received_at timestamp, body string")))
+    got = {r.submission_id: r for r in U.assign_defaults(enforced, 100, now=later).collect()}
+    assert got[5].created_at.replace(tzinfo=timezone.utc) == later
+    assert sorted(r.id for r in got.values()) == [101, 102]

@@ -20,6 +20,12 @@ from pyspark.sql import types as T
 from weatherloom.functions.timecols import chunk_of
 
 DEFAULT_CHUNK_SECONDS = 3600
+NULL_CHUNK = -(2 ** 62)
+"""Chunk of rows whose time is null: below every real chunk, as nulls sort first in ascending order."""
+
+
+def _chunk(ts: str, seconds: int) -> Column:
+    return F.coalesce(chunk_of(ts, seconds), F.lit(NULL_CHUNK).cast("bigint"))
 
 
 def _default_for(dtype: T.DataType):
@@ -60,7 +66,7 @@ def running_count(df: DataFrame, keys: list[str], ts: str, order: list[Column],
     add the key's total count under that name.
     """
     df, g = group_columns(df, keys)
-    df = df.withColumn("_chunk", chunk_of(ts, chunk_seconds))
+    df = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
     unit = F.lit(1).cast("long") if flag is None else flag.cast("long")
     df = df.withColumn("_unit", F.coalesce(unit, F.lit(0).cast("long")))
     summary = df.groupBy(*g, "_chunk").agg(F.sum("_unit").alias("_chunk_count"))
@@ -84,7 +90,7 @@ def previous_row(df: DataFrame, keys: list[str], ts: str, order: list[str], carr
     row of the key's latest earlier non-empty chunk.
     """
     df, g = group_columns(df, keys)
-    df = df.withColumn("_chunk", chunk_of(ts, chunk_seconds))
+    df = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
     inside = Window.partitionBy(*g, "_chunk").orderBy(*[F.col(c) for c in order])
     df = df.withColumn("_pos", F.row_number().over(inside))
     for c in carry:

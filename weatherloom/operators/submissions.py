@@ -47,14 +47,17 @@ def enforce_schema(parsed: DataFrame) -> DataFrame:
                      *[F.col(f"_fit_{m}").alias(m) for m in MEASURES], reason.alias("reject_reason"))
 
 
-def assign_defaults(enforced: DataFrame, last_id) -> DataFrame:
+def assign_defaults(enforced: DataFrame, last_id=0, now=None) -> DataFrame:
     """Accepted rows with ids ``last_id + n`` in (received_at, submission_id) order and insert times.
 
     ``last_id`` is a number or a one-value Column (such as a scalar subquery
-    over the stored table's ``max(id)``).
+    over the stored table's ``max(id)``).  The insert time is the receipt
+    time; where that is missing it is ``now``, or the current time.
     """
     ok = enforced.where(F.col("reject_reason").isNull())
     numbered = running_count(ok, [], "received_at", [F.col("received_at"), F.col("submission_id")], name="_n")
     base = last_id if hasattr(last_id, "alias") else F.lit(last_id)
+    fallback = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     return numbered.select((F.coalesce(base, F.lit(0)).cast("long") + F.col("_n")).alias("id"), "station_id",
-                           *MEASURES, F.col("received_at").alias("created_at"), "submission_id")
+                           *MEASURES, F.coalesce(F.col("received_at"), fallback).alias("created_at"),
+                           "submission_id")

@@ -70,6 +70,17 @@ def fit_stored_types(df: DataFrame) -> DataFrame:
     return df
 
 
+def enforce_stored_types(df: DataFrame) -> DataFrame:
+    """Fit rows of the stored table's shape to its types and mark the ones it would refuse.
+
+    Adds ``rejected``: true when a measure overflows its type after rounding
+    or ``created_at`` is null (the stored column is never null).  Rejected rows
+    keep null in overflowing columns, so one bad row never fails a batch.
+    """
+    fitted = fit_stored_types(df)
+    return fitted.withColumn("rejected", F.col("overflow") | F.col("created_at").isNull()).drop("overflow")
+
+
 def split_clean(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in stored types, quarantined runs with their unrounded values)."""
     flagged = wide.withColumn("overflow", overflow_expr(wide))
