@@ -79,3 +79,19 @@ def test_stream_restart_equals_batch(spark, small_dir, tmp_path):
     got = J.read_clean_runs(spark, str(tmp_path / "root")).toPandas()
     assert_same(got, C.clean_runs(raw).toPandas())
     assert os.path.isdir(str(tmp_path / "root" / "_checkpoint"))
+
+
+def test_stream_counters_on_odd_rows(spark, odd_dir, tmp_path):
+    from weatherloom.operators import reports as R
+    from weatherloom.operators.attempts import attempt_table
+
+    raw = read_table(spark, odd_dir, "raw_reads")
+    landing = str(tmp_path / "landing")
+    raw.repartitionByRange(4, "received_at").write.parquet(landing)
+    root = str(tmp_path / "counters")
+    J.stream_log_counters(spark, landing, root, files_per_batch=1)
+    assert_same(J.read_sensor_failures_hourly(spark, root).toPandas(),
+                R.sensor_failure_hourly(attempt_table(raw)).toPandas())
+    assert_same(J.read_station_last_seen(spark, root).toPandas(), R.station_last_seen(raw).toPandas())
+    assert_same(J.read_outlier_share_hourly(spark, root).toPandas(),
+                R.outlier_share_hourly(C.clean_runs(raw)).toPandas())
