@@ -164,28 +164,62 @@ def sensor_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(s, p) for s, p in SENSOR_ORDER.items()], "sensor string, sensor_pos int")
 
 
-def failure_report(attempts: DataFrame, resolved: DataFrame, finals: DataFrame) -> DataFrame:
+def failure_report(attempts: DataFrame, tries: int = 3) -> DataFrame:
     """Per sensor: failed reads, failed sanity checks, fallbacks, aborts and outliers.
 
-    Attempts after the first sane one of a call are ignored, as the collector
-    stops trying there.
+    One pass over the usable attempts (``pick_usable`` output, partitioned by
+    run): the call aggregate that resolves each call also counts its failed
+    and insane attempts up to the first sane one (the collector stops trying
+    there), the per-sensor aggregate of each run keeps the final reading and
+    the abort flag, a window per run gives completeness and the median, and
+    one small aggregate per sensor adds everything up.
     """
-    call = Window.partitionBy("run_id", "sensor", "call_seq")
-    first_sane = F.min(F.when(F.col("sane"), F.col("attempt"))).over(call)
-    tried = attempts.withColumn("_stop", first_sane).where(
-        F.col("_stop").isNull() | (F.col("attempt") <= F.col("_stop")))
-    a = tried.groupBy("sensor").agg(
-        F.count_if(~F.col("parsed")).alias("failed_reads"),
-        F.count_if(F.col("parsed") & ~F.col("sane")).alias("failed_sanity"))
-    r = resolved.groupBy("sensor").agg(
-        F.count_if(F.col("resolution") == "fallback").alias("fallbacks"),
-        F.count_if((F.col("call_seq") == 1) & (F.col("resolution") == "failed")).alias("aborts"))
-    o = finals.groupBy("sensor").agg(F.count_if(F.col("outlier")).alias("outliers"))
+    def at(k, cond):
+        return F.max(F.when(F.col("attempt") == k, cond.cast("int")))
+    calls = attempts.groupBy("run_id", "sensor", "call_seq").agg(
+        F.min(F.when(F.col("sane"), F.struct(F.col("attempt"), _reading().alias("r")))).alias("_sane"),
+        F.max(F.when(F.col("parsed"), F.struct(F.col("attempt"), _reading().alias("r")))).alias("_parsed"),
+        *[at(k, ~F.col("parsed")).alias(f"_fr{k}") for k in range(1, tries + 1)],
+        *[at(k, F.col("parsed") & ~F.col("sane")).alias(f"_fs{k}") for k in range(1, tries + 1)])
+    stop = F.col("_sane.attempt")
+
+    def counted(prefix):
+        total = F.lit(0)
+        for k in range(1, tries + 1):
+            total = total + F.when(stop.isNull() | (F.lit(k) <= stop), F.coalesce(F.col(f"{prefix}{k}"), F.lit(0))
+                                   ).otherwise(F.lit(0))
+        return total
+    resolution = (F.when(F.col("_sane").isNotNull(), F.lit("sane"))
+                  .when(F.col("_parsed").isNotNull(), F.lit("fallback")).otherwise(F.lit("failed")))
+    calls = calls.select("run_id", "sensor", "call_seq", resolution.alias("resolution"),
+                         F.coalesce(F.col("_sane.r"), F.col("_parsed.r")).alias("r"),
+                         counted("_fr").alias("failed_reads"), counted("_fs").alias("failed_sanity"))
+    ok = F.col("resolution") != "failed"
+    per_sensor = calls.groupBy("run_id", "sensor").agg(
+        F.max(F.when(ok, F.struct("call_seq", F.col("r.temperature").alias("temperature")))).alias("_last"),
+        F.max(((F.col("call_seq") == 1) & ok).cast("int")).alias("_first_ok"),
+        F.max(((F.col("call_seq") == 1) & ~ok).cast("int")).alias("_abort"),
+        F.sum((F.col("resolution") == "fallback").cast("int")).alias("_fallbacks"),
+        F.sum("failed_reads").alias("_failed_reads"), F.sum("failed_sanity").alias("_failed_sanity"))
+    run = Window.partitionBy("run_id")
+    complete = F.sum("_first_ok").over(run) == len(SENSORS)
+    temp = F.when(F.col("_complete") & F.col("_last").isNotNull(), F.col("_last.temperature"))
+    df = per_sensor.withColumn("_complete", complete).withColumn("temperature", temp)
+    temps = F.array_sort(F.collect_list("temperature").over(run))
+    n = F.size(temps)
+    median = F.when(n > 0, F.element_at(temps, F.ceil(n / 2.0 - 1).cast("int") + 1))
+    df = df.withColumn("_median", median)
+    outlier = F.coalesce(F.abs(F.col("temperature") - F.col("_median")) > F.lit(OUTLIER_THRESHOLD), F.lit(False))
+    df = df.withColumn("_outlier", F.col("_complete") & F.col("_last").isNotNull() & outlier)
+    counts = df.groupBy("sensor").agg(
+        F.sum("_failed_reads").alias("failed_reads"), F.sum("_failed_sanity").alias("failed_sanity"),
+        F.sum("_fallbacks").alias("fallbacks"), F.sum("_abort").alias("aborts"),
+        F.sum(F.col("_outlier").cast("int")).alias("outliers"))
     base = sensor_table(attempts.sparkSession)
-    out = base.join(a, "sensor", "left").join(r, "sensor", "left").join(o, "sensor", "left")
-    counts = ["failed_reads", "failed_sanity", "fallbacks", "aborts", "outliers"]
+    out = base.join(counts, "sensor", "left")
+    names = ["failed_reads", "failed_sanity", "fallbacks", "aborts", "outliers"]
     return out.orderBy("sensor_pos").select("sensor", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                                        for c in counts])
+                                                        for c in names])
 
 
 def aborted_runs(known_attempts: DataFrame, raw_runs: DataFrame, resolved: DataFrame) -> DataFrame:

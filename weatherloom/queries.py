@@ -200,8 +200,7 @@ def clean_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failure_report(spark: SparkSession, folder: str) -> DataFrame:
-    stages = C.run_stages(_raw(spark, folder))
-    return V.failure_report(stages.attempts, stages.resolved, stages.finals)
+    return V.failure_report(C.run_stages(_raw(spark, folder)).attempts)
 
 
 def aborted_runs(spark: SparkSession, folder: str) -> DataFrame:
