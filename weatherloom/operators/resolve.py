@@ -222,17 +222,29 @@ def failure_report(attempts: DataFrame, tries: int = 3) -> DataFrame:
                                                         for c in names])
 
 
-def aborted_runs(known_attempts: DataFrame, raw_runs: DataFrame, resolved: DataFrame) -> DataFrame:
+def aborted_runs(known_attempts: DataFrame, raw_runs: DataFrame, tries: int = 3) -> DataFrame:
     """Runs the collector abandoned, with the first sensor whose first call gave nothing.
 
-    ``known_attempts`` are the distinct rows of known sensors, ``raw_runs``
-    one row per logged run with its station.
+    ``known_attempts`` is the attempt table (distinct rows of known sensors,
+    every attempt number, partitioned by run) and ``raw_runs`` one row per
+    logged run with its station.  One chain of aggregations on the run
+    partitioning: per attempt key (keeping the row count, latest read and the
+    row that counts for the key), per call, then per run.
     """
-    first = resolved.where((F.col("call_seq") == 1) & (F.col("resolution") != "failed")).groupBy("run_id").agg(
-        *[F.max(F.when(F.col("sensor") == s, F.lit(True))).alias(f"_ok{i}") for i, s in enumerate(SENSORS)])
-    counts = known_attempts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_attempts"),
-                                                  F.max("read_at").alias("last_read_at"))
-    df = raw_runs.join(first, "run_id", "left").join(counts, "run_id", "left")
+    pick = F.min(F.struct(F.col("payload").isNull().alias("_no_payload"), F.col("payload"), F.col("read_at"),
+                          F.col("parsed")))
+    keys = known_attempts.groupBy("run_id", "sensor", "call_seq", "attempt").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("read_at").alias("_last"), pick.alias("_pick"))
+    usable = F.col("attempt").between(1, tries)
+    calls = keys.groupBy("run_id", "sensor", "call_seq").agg(
+        F.sum("_rows").alias("_rows"), F.max("_last").alias("_last"),
+        F.max((usable & F.col("_pick.parsed")).cast("int")).alias("_ok"))
+    first_ok = (F.col("call_seq") == 1) & (F.col("_ok") == 1)
+    runs = calls.groupBy("run_id").agg(
+        F.sum("_rows").alias("n_attempts"), F.max("_last").alias("last_read_at"),
+        *[F.max(F.when(first_ok & (F.col("sensor") == s), F.lit(True))).alias(f"_ok{i}")
+          for i, s in enumerate(SENSORS)])
+    df = raw_runs.join(runs, "run_id", "left")
     abort = F.lit(None).cast("string")
     for i, s in reversed(list(enumerate(SENSORS))):
         abort = F.when(F.col(f"_ok{i}").isNull(), F.lit(s)).otherwise(abort)

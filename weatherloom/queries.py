@@ -205,8 +205,7 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def aborted_runs(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
-    stages = C.run_stages(raw)
-    return V.aborted_runs(stages.all_attempts, _run_stations(raw), stages.resolved)
+    return V.aborted_runs(A.attempt_table(raw, by_run=True), _run_stations(raw))
 
 
 def ingest_raw_reads(spark: SparkSession, folder: str) -> DataFrame:
