@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherloom.functions.stored import overflow_expr
 from weatherloom.functions.timecols import utc_date, utc_hour
 from weatherloom.operators.attempts import MAX_TRIES
 
@@ -105,22 +106,23 @@ def station_last_seen(raw_reads: DataFrame) -> DataFrame:
                     "runs")
 
 
-def station_health_daily(raw_reads: DataFrame, known_attempts: DataFrame, resolved: DataFrame,
-                         clean: DataFrame, outcomes: DataFrame) -> DataFrame:
+def station_health_daily(raw_reads: DataFrame, known_attempts: DataFrame, wide: DataFrame,
+                         outcomes: DataFrame) -> DataFrame:
     """Per station and UTC day of each run's first read: runs, complete, aborted, disagreeing,
     delivered and attempts, joined on ``run_id`` from per-run facts.
+
+    ``wide`` holds one row per complete run (before fitting to stored types),
+    so completeness and disagreement come from one read of it; a run counts
+    as disagreeing when it is stored (its values fit) and has an outlier.
     """
     runs = raw_reads.groupBy("run_id").agg(F.max("station_id").alias("station_id"),
                                            F.min("read_at").alias("_first"))
-    complete = resolved.where((F.col("call_seq") == 1) & (F.col("resolution") != "failed")).groupBy(
-        "run_id").agg(F.count_distinct("sensor").alias("_ok")).where(F.col("_ok") == 3).select(
-        "run_id", F.lit(1).alias("_complete"))
-    outliers = clean.where(F.col("outlier_count") > 0).select("run_id", F.lit(1).alias("_outlier"))
+    facts = wide.select("run_id", F.lit(1).alias("_complete"),
+                        F.when((F.col("outlier_count") > 0) & ~overflow_expr(), F.lit(1)).alias("_outlier"))
     delivered = outcomes.where(F.col("outcome") == "ok").select("run_id").distinct().withColumn("_delivered",
                                                                                               F.lit(1))
     attempts = known_attempts.groupBy("run_id").agg(F.count(F.lit(1)).alias("_attempts"))
-    df = (runs.join(complete, "run_id", "left").join(outliers, "run_id", "left")
-          .join(delivered, "run_id", "left").join(attempts, "run_id", "left"))
+    df = (runs.join(facts, "run_id", "left").join(delivered, "run_id", "left").join(attempts, "run_id", "left"))
     g = df.groupBy("station_id", utc_date("_first").alias("day")).agg(
         F.count(F.lit(1)).alias("runs"), F.count("_complete").alias("complete"),
         F.count("_outlier").alias("outlier_runs"), F.count("_delivered").alias("delivered"),

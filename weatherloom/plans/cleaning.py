@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.functions.stored import overflow_expr
 from weatherloom.functions.timecols import utc_date
 from weatherloom.operators.attempts import attempt_table, pick_usable
 from weatherloom.operators.resolve import final_readings, resolve_attempts, runs_wide
@@ -54,17 +55,9 @@ def run_stages(raw_reads: DataFrame, materialize: bool = False) -> RunStages:
     return RunStages(all_attempts, attempts, resolved, finals, runs_wide(finals))
 
 
-def overflow_expr(df: DataFrame) -> Column:
-    """True when some non-null measure does not fit its stored type after rounding."""
-    cond = F.lit(False)
-    for c, t in MEASURE_TYPES.items():
-        cond = cond | (F.col(c).isNotNull() & F.col(c).try_cast(t).isNull())
-    return cond
-
-
 def fit_stored_types(df: DataFrame) -> DataFrame:
     """Round measures half away from zero to their stored scale; add ``overflow``."""
-    df = df.withColumn("overflow", overflow_expr(df))
+    df = df.withColumn("overflow", overflow_expr())
     for c, t in MEASURE_TYPES.items():
         df = df.withColumn(c, F.col(c).try_cast(t))
     return df
@@ -83,7 +76,7 @@ def enforce_stored_types(df: DataFrame) -> DataFrame:
 
 def split_clean(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in stored types, quarantined runs with their unrounded values)."""
-    flagged = wide.withColumn("overflow", overflow_expr(wide))
+    flagged = wide.withColumn("overflow", overflow_expr())
     rejected = flagged.where(F.col("overflow")).drop("overflow").withColumn("reason", F.lit("overflow"))
     accepted = fit_stored_types(flagged.where(~F.col("overflow")).drop("overflow")).drop("overflow")
     return accepted.select(*CLEAN_COLUMNS), rejected

@@ -240,9 +240,8 @@ def top_stations_by_attempts(spark: SparkSession, folder: str, k: int = 10) -> D
 def station_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     stages = C.run_stages(raw)
-    clean = C.split_clean(stages.wide)[0]
     outcomes = D.delivery_outcomes(read_table(spark, folder, "deliveries"))
-    return R.station_health_daily(raw, stages.all_attempts, stages.resolved, clean, outcomes)
+    return R.station_health_daily(raw, stages.all_attempts, stages.wide, outcomes)
 
 
 # Deliveries -------------------------------------------------------------------------------------
