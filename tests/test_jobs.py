@@ -95,3 +95,14 @@ def test_stream_counters_on_odd_rows(spark, odd_dir, tmp_path):
     assert_same(J.read_station_last_seen(spark, root).toPandas(), R.station_last_seen(raw).toPandas())
     assert_same(J.read_outlier_share_hourly(spark, root).toPandas(),
                 R.outlier_share_hourly(C.clean_runs(raw)).toPandas())
+
+
+def test_weather_round_trip_is_lossless(spark, odd_dir, tmp_path):
+    from weatherloom.sources.tables import scan_weather
+
+    weather = read_table(spark, odd_dir, "weather")
+    path = str(tmp_path / "weather")
+    C.write_time_partitioned(weather, path)
+    back = scan_weather(spark, path)
+    assert back.schema == weather.schema
+    assert back.exceptAll(weather).count() == 0 and weather.exceptAll(back).count() == 0
