@@ -49,3 +49,10 @@ def test_views_answer_sql(spark, small_dir):
     S.register_views(weather, prefix="t_")
     got = spark.sql("SELECT count(*) AS n FROM t_weather_daily").first().n
     assert got == S.weather_daily(weather).count()
+
+
+def test_daily_summary_reads_only_its_columns(spark, small_dir):
+    plan = _plan(S.weather_daily(read_table(spark, small_dir, "weather")))
+    columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
+    names = {column.split("#")[0] for column in columns.split(",")}
+    assert names == {"ds1820_temp", "am2302_humidity", "bmp180_pressure", "created_at"}
