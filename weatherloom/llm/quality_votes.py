@@ -118,7 +118,7 @@ def trust(patterns: np.ndarray, counts: np.ndarray, prior: float = 100.0) -> np.
     hit = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
     usual = np.einsum("p,prv->rv", counts, hit)[:, 1:] + 1
     usual /= usual.sum(axis=1, keepdims=True)  # how votes that aren't bad fall, whatever the text
-    start = np.stack([np.column_stack([np.full(len(usual), bad), (1 - bad) * usual]) for bad in (0.4, 0.02)])
+    start = np.stack([np.column_stack([np.full(len(usual), bad), (1 - bad) * usual]) for bad in (0.4, 0.01)])
     chances, good = start, 0.9
     for _ in range(300):
         odds = np.log(chances[1] / chances[0])

@@ -6,10 +6,6 @@ a whole table and returns one row per row of it.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +27,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    decoded = word_table.decode(word_table.encode(docs).drop("text"))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            found = [hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids]
-            texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded").cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), pa.array(found, type=pa.string()),
-                 pa.array(texts, type=pa.string())], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return word_table.decode(word_table.encode(docs).drop("text")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weatherloom.llm.tokenizer import definition, encoder
+from weatherloom.llm.tokenizer import definition, encoder, id_bytes
 from weatherloom.llm.words import slices
 
 #: Frequencies add up to 2 ** SCALE; states lie in [LOW, 2 ** 32 * LOW).
@@ -145,11 +145,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         raise ValueError(f"{path}: a block of segment {part}.{segment} is damaged")
                 ends = np.cumsum(sizes.values.to_numpy(), dtype=np.int64)
                 offsets = np.concatenate([[0], ends])
-                own = pa.BinaryArray.from_buffers(pa.binary(), len(ends), [
-                    None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(np.concatenate(ids))])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ends), key.as_py(), dtype=np.int32)) for key in (part, segment)]
-                    + [doc_ids.values, pa.array(offsets[:-1]), own], names=["part", "segment", "doc_id", "start", "ids"])
+                    + [doc_ids.values, pa.array(offsets[:-1]), id_bytes(np.concatenate(ids), np.diff(offsets))], names=["part", "segment", "doc_id", "start", "ids"])
 
     return spark.read.schema(SEGMENT).parquet(path).mapInArrow(
         unpack, "part int, segment int, doc_id long, start long, ids binary")

@@ -48,6 +48,13 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
+def id_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """``ids`` cut into values of ``sizes`` ids, each id as a little-endian unsigned 32-bit number."""
+    ends = np.concatenate([[0], np.cumsum(4 * sizes)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(
+        np.ascontiguousarray(ids, dtype="<u4"))])
+
+
 class Numbers(dict):
     """Numbers keys from 0 as they are first looked up."""
 
