@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 """A decimal number with '.' as point, optional sign and optional exponent."""
 
 _PAIRS_SQL = """transform(split({body}, '&'), p -> named_struct(
@@ -34,4 +34,4 @@ def strict_number(value: Column) -> tuple[Column, Column]:
     """(valid, double) for a form value trimmed of white space; invalid text gives null."""
     trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
     ok = F.coalesce(trimmed.rlike(NUMBER_PATTERN), F.lit(False))
-    return ok, F.when(ok, trimmed.cast("double"))
+    return ok, F.when(ok, trimmed.try_cast("double"))

@@ -66,10 +66,10 @@ def _make_bmp180_values():
             raise ValueError(name)
 
         def decode(text):
-            return json.loads(text, parse_constant=reject)
+            return json.loads(text, parse_constant=reject, parse_int=float)
 
         def number(value):
-            if isinstance(value, bool) or not isinstance(value, (int, float)):
+            if isinstance(value, bool) or not isinstance(value, float):
                 return None
             out = float(value)
             return None if math.isnan(out) else out
@@ -107,10 +107,10 @@ def _make_response_outcome():
             raise ValueError(name)
 
         def decode(text):
-            return json.loads(text, parse_constant=reject)
+            return json.loads(text, parse_constant=reject, parse_int=float)
 
         def number(value):
-            if isinstance(value, bool) or not isinstance(value, (int, float)):
+            if isinstance(value, bool) or not isinstance(value, float):
                 return None
             out = float(value)
             return None if math.isnan(out) else out

@@ -1,7 +1,7 @@
 """Approximate summaries for tables too large for exact ordering.
 
 Percentiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
-distinct counts HyperLogLog++ (``approx_count_distinct``); both merge
+distinct counts HyperLogLog sketches (``hll_sketch_agg``); both merge
 partial sketches map-side, so a busy station or day costs one sketch per
 task, never a sort of its rows.
 """
@@ -32,10 +32,10 @@ def approx_daily_temp_quantiles(weather: DataFrame, accuracy: int = 10000) -> Da
                     F.col("_p")[2].alias("p95"), "n")
 
 
-def approx_distinct_runs_daily(raw_reads: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct runs per station and UTC day of read (HyperLogLog++ with ``rsd``)."""
+def approx_distinct_runs_daily(raw_reads: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct runs per station and UTC day of read; the sketch is exact for small counts."""
     return raw_reads.groupBy("station_id", utc_date("read_at").alias("day")).agg(
-        F.approx_count_distinct("run_id", rsd).alias("runs"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("run_id", log_size)).alias("runs"))
 
 
 def approx_heavy_stations(raw_reads: DataFrame, share: float = 0.01) -> DataFrame:
@@ -51,21 +51,21 @@ def approx_heavy_stations(raw_reads: DataFrame, share: float = 0.01) -> DataFram
 
 
 def approx_weather_quantiles(weather: DataFrame, quantiles: int, start=None, end=None,
-                             relative_error: float = 0.001) -> DataFrame:
+                             relative_error: float | None = None) -> DataFrame:
     """Approximate equal-count downsampling of a time range.
 
     Bucket edges are approximate quantiles of the timestamps (one sketch
     pass; the ``quantiles + 1`` edges are the only values brought to the
     driver), and rows are placed by binary search on the JVM.  Each bucket
-    reports its row count, approximate median time and the six statistics.
+    reports its row count, approximate median time and the six statistics.  The
+    rank error is a twentieth of a bucket unless ``relative_error`` sets it.
     """
     rows = time_range(weather, start, end).withColumn("_t", F.unix_micros("created_at").cast("double"))
     n = max(int(quantiles or 1), 1)
     probs = [i / n for i in range(n + 1)]
-    edges = sorted(set(rows.approxQuantile("_t", probs, relative_error)))
-    if not edges:
-        return rows.select(F.lit(None).cast("long").alias("bucket")).where(F.lit(False))
-    splits = [float("-inf"), *edges[1:-1], float("inf")] if len(edges) > 2 else [float("-inf"), float("inf")]
+    error = min(0.001, 1 / (20 * n)) if relative_error is None else relative_error
+    edges = sorted(set(rows.approxQuantile("_t", probs, error)))
+    splits = [float("-inf"), *(edges[1:-1] or edges[:1] or [0.0]), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_t", outputCol="_b").transform(rows)
     g = bucketed.groupBy(F.col("_b").cast("long").alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -81,7 +81,7 @@ def _append(spark: SparkSession, new_rows: DataFrame, target: str, key: str, las
     out = out.withColumn("load_id", F.lit(load)).withColumn("created_date", utc_date("created_at"))
     (out.repartitionByRange("created_at").sortWithinPartitions("created_date", "created_at")
      .write.mode("append").partitionBy("created_date").parquet(target))
-    return spark.read.parquet(target).where(F.col("load_id") == load)
+    return spark.read.schema(out.schema).parquet(target).where(F.col("load_id") == load)
 
 
 def append_weather(spark: SparkSession, clean: DataFrame, weather: DataFrame, target: str) -> DataFrame:
@@ -101,14 +101,17 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, weather: Dat
     """The insert endpoint as a batch job: accepted bodies appended after the stored ids.
 
     Returns the stored table after the job: the existing rows unchanged plus
-    every appended row.  Rejected bodies are written to ``quarantine`` with
-    their reason.  Submissions already appended are skipped, so a rerun adds
+    every appended row.  Rejected bodies are added to ``quarantine`` with
+    their reason, once each.  Submissions already appended are skipped, so a rerun adds
     nothing.
     """
     enforced = enforce_schema(parse_submissions(submissions))
     rejected = enforced.where(F.col("reject_reason").isNotNull()).join(
         submissions.select("submission_id", "body"), "submission_id")
-    rejected.write.mode("overwrite").parquet(quarantine)
+    known = try_read(spark, quarantine)
+    if known is not None:
+        rejected = rejected.join(known.select("submission_id"), "submission_id", "left_anti")
+    rejected.write.mode("append").parquet(quarantine)
     accepted = enforced.where(F.col("reject_reason").isNull())
     last_id = weather.select(F.max("id")).scalar()
     existing = try_read(spark, target)
@@ -117,10 +120,11 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, weather: Dat
         last_id = F.greatest(F.coalesce(last_id, F.lit(0)),
                              F.coalesce(existing.select(F.max("id")).scalar(), F.lit(0)))
     rows = assign_defaults(accepted, last_id).withColumn("load_id", F.lit(_next_load(existing)))
-    (rows.withColumn("created_date", utc_date("created_at")).repartitionByRange("created_at")
+    rows = rows.withColumn("created_date", utc_date("created_at"))
+    (rows.repartitionByRange("created_at")
      .sortWithinPartitions("created_date", "created_at").write.mode("append").partitionBy("created_date")
      .parquet(target))
-    appended = spark.read.parquet(target).select(*WEATHER_COLUMNS)
+    appended = spark.read.schema(rows.schema).parquet(target).select(*WEATHER_COLUMNS)
     return weather.select(*WEATHER_COLUMNS).unionByName(appended)
 
 

@@ -20,14 +20,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def check_schema(spark: SparkSession, path: str, expected: T.StructType) -> None:
-    """Fail when the files at ``path`` lack a declared column or store it with another type."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    for field in expected.fields:
-        if field.name not in found:
-            raise ValueError(f"{path}: column {field.name} is missing")
-        if found[field.name] != field.dataType:
-            raise ValueError(f"{path}: column {field.name} is {found[field.name].simpleString()}, "
-                             f"expected {field.dataType.simpleString()}")
+    """Fail when any of the files at ``path`` lacks a declared column or stores it with another type."""
+    for file in spark.read.parquet(path).inputFiles():
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        for field in expected.fields:
+            if field.name not in found:
+                raise ValueError(f"{file}: column {field.name} is missing")
+            if found[field.name] != field.dataType:
+                raise ValueError(f"{file}: column {field.name} is {found[field.name].simpleString()}, "
+                                 f"expected {field.dataType.simpleString()}")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False) -> DataFrame:

@@ -171,6 +171,7 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
     hourly, daily = paths.store("hourly_partials"), paths.store("daily_partials")
     if hourly.read(spark) is None:
         hourly.write(_moment_partials(weather, [utc_hour("created_at").alias("hour")]), -1)
+    if daily.read(spark) is None:
         daily.write(_moment_partials(weather, ["station_id", utc_day_start("created_at").alias("day")]), -1)
     base_max = weather.select(F.max("id")).first()[0] or 0
 
@@ -186,7 +187,8 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
         numbered = running_count(rows, [], "created_at", [F.col("created_at"), F.col("run_id")], name="_n")
         added = numbered.withColumn("id", F.lit(last_id).cast("long") + F.col("_n")).drop("_n")
         appended.write(added.withColumn("created_date", utc_date("created_at")), batch_id, partition_by="created_date")
-        added = appended.read(spark).where(F.col("batch") == batch_id)
+        stored = appended.read(spark)
+        added = added.where(F.lit(False)) if stored is None else stored.where(F.col("batch") == batch_id)
         hourly.write(_moment_partials(added, [utc_hour("created_at").alias("hour")]), batch_id)
         daily.write(_moment_partials(added, ["station_id", utc_day_start("created_at").alias("day")]), batch_id)
 
@@ -234,6 +236,8 @@ def stream_ingest_submissions(spark: SparkSession, landing: str, weather: DataFr
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     df = StreamPaths(root).store("appended").read(spark)
+    if df is None:  # nothing was accepted so far
+        df = spark.createDataFrame([], schemas.WEATHER).withColumn("submission_id", F.lit(None).cast("long"))
     return df.select("id", "submission_id", "station_id", *schemas.MEASURES, "created_at")
 
 
