@@ -96,7 +96,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str
     schema = T.StructType([*docs.schema, T.StructField(ids, T.BinaryType())])
 
     def encode_part(table: pa.Table) -> pa.Table:
-        encoder, out = WordEncoder(spec, most=1 << 40), []
+        encoder, out = WordEncoder(spec, most=1 << 40), []  # a part holds each of its words once
         for value in table["words"]:
             found, sizes = encoder.words(_unpack(value)["words"].combine_chunks().to_numpy(zero_copy_only=False).tolist())
             out.append(_pack(ids=lists(found.astype(np.min_scalar_type(int(found.max(initial=0)))), sizes)))
@@ -121,6 +121,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str
                 own = counts[lo:lo + 1000]
                 part = spread(found, sizes, codes[ends[lo] - own[0]:ends[lo + len(own) - 1]], own)
                 out.append(rows.slice(lo, 1000).append_column(ids, pa.chunked_array([id_bytes(*part)])))
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(out) if out else to_arrow_schema(schema).empty_table()
 
     encoded = _block_words(docs, text, parts).groupBy("part").applyInArrow(encode_part, "part int, block binary, ids binary")
@@ -140,6 +141,7 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "decoded", tokenize
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = load(spec)
         pieces = pa.array([known.id_to_token(i) for i in range(known.get_vocab_size())], type=pa.large_string())
+        del known
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False).astype(np.int64) // 4
             part = np.cumsum(sizes) // DECODED_TOKENS

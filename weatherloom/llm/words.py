@@ -13,7 +13,7 @@ import pyarrow as pa
 import xxhash
 
 #: Bytes hashed at a time; a longer word is hashed as one string.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15
@@ -136,3 +136,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20)
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()  # else a worker keeps the room of its largest part
