@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from weatherloom.functions.timecols import chunk_of
 
 DEFAULT_CHUNK_SECONDS = 3600
+SPAN_CHUNKS = 3600
+"""Chunks whose counts are summed in one task before the spans themselves are."""
 NULL_CHUNK = -(2 ** 62)
 """Chunk of rows whose time is null: below every real chunk, as nulls sort first in ascending order."""
 
@@ -58,23 +60,33 @@ def group_columns(df: DataFrame, keys: list[str], prefix: str = "_g") -> tuple[D
 
 def running_count(df: DataFrame, keys: list[str], ts: str, order: list[Column], name: str = "n",
                   flag: Column | None = None, total: str | None = None,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                  chunk_seconds: int | None = None) -> DataFrame:
     """Add ``name``: rows (or rows with ``flag`` true) up to and including each row.
 
     Rows are ordered by ``order`` within ``keys``; ``order`` must start with
     ``ts`` so that chunk order agrees with row order.  With ``total`` set, also
-    add the key's total count under that name.
+    add the key's total count under that name.  Chunks last an hour; without
+    keys a second, since a whole fleet's hour is too much for one task.  Counts
+    before a chunk are summed in two levels, within its span and over spans.
     """
     df, g = group_columns(df, keys)
-    df = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
+    df = df.withColumn("_chunk", _chunk(ts, chunk_seconds or (DEFAULT_CHUNK_SECONDS if keys else 1)))
     unit = F.lit(1).cast("long") if flag is None else flag.cast("long")
     df = df.withColumn("_unit", F.coalesce(unit, F.lit(0).cast("long")))
-    summary = df.groupBy(*g, "_chunk").agg(F.sum("_unit").alias("_chunk_count"))
-    earlier = Window.partitionBy(*g).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_offset", F.coalesce(F.sum("_chunk_count").over(earlier), F.lit(0)))
+    summary = df.groupBy(*g, "_chunk").agg(F.sum("_unit").alias("_chunk_count")).withColumn(
+        "_span", F.floor(F.col("_chunk") / SPAN_CHUNKS))
+
+    def before(count: str, order: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+    spans = summary.groupBy(*g, "_span").agg(F.sum("_chunk_count").alias("_span_count")).withColumn(
+        "_span_offset", before("_span_count", "_span", *g))
     if total:
-        summary = summary.withColumn(total, F.sum("_chunk_count").over(Window.partitionBy(*g)))
-    summary = summary.drop("_chunk_count")
+        spans = spans.withColumn(total, F.sum("_span_count").over(Window.partitionBy(*g)))
+    summary = summary.withColumn("_offset", before("_chunk_count", "_chunk", *g, "_span")).join(
+        spans.drop("_span_count"), [*g, "_span"]).withColumn("_offset", F.col("_offset") + F.col("_span_offset")).drop(
+        "_span", "_span_offset", "_chunk_count")
     inside = Window.partitionBy(*g, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = df.join(summary, on=[*g, "_chunk"], how="inner")
     out = out.withColumn(name, (F.col("_offset") + F.sum("_unit").over(inside)).cast("long"))

@@ -26,6 +26,7 @@ from weatherloom.operators import summaries as S
 from weatherloom.operators import validate as F2
 from weatherloom.plans import cleaning as C
 from weatherloom.plans import storage as ST
+from weatherloom.plans import weather_store as WS
 from weatherloom.session import work_dir
 from weatherloom.sources.tables import read_table, table_path
 
@@ -288,6 +289,12 @@ def append_weather(spark: SparkSession, folder: str) -> DataFrame:
     return ST.append_weather(spark, clean, _weather(spark, folder), work_dir(spark, "appended_weather"))
 
 
+def update_weather_store(spark: SparkSession, folder: str) -> DataFrame:
+    """One table of the stored rows, the clean runs and the accepted posts."""
+    return WS.update_weather_store(spark, _raw(spark, folder), read_table(spark, folder, "submissions", strict=True),
+                                   _weather(spark, folder), work_dir(spark, "weather_store"), work_dir(spark, "store_quarantine"))
+
+
 def merge_clean_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the log in half-year arrival batches into a run-keyed table."""
     bounds = [f"{y}-{m:02d}-01T00:00:00Z" for y in (2024, 2025) for m in (1, 7)] + ["2026-01-01T00:00:00Z"]
