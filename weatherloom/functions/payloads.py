@@ -23,6 +23,9 @@ DS1820_SIGNED_PATTERN = r"(?s)crc=.{3}YES.*t=(-?[0-9]+)\n?\z"
 AM2302_PATTERN = r"([0-9]{2}\.[0-9]{2})[^\n]+([0-9]{2}\.[0-9]{2})"
 """Two ``dd.dd`` groups on one line: humidity first, then the line's last group as temperature."""
 
+AM2302_BETWEEN_PATTERN = r"[0-9]{2}\.[0-9]{2}([^\n]+)[0-9]{2}\.[0-9]{2}"
+"""The text between the two groups of ``AM2302_PATTERN``, which ends with the temperature's sign."""
+
 SENSOR_ORDER = {"DS1820": 0, "AM2302": 1, "BMP180": 2}
 """Position of each sensor in the collector's fixed order."""
 
@@ -41,11 +44,14 @@ def ds1820_parse(payload: Column, signed: bool = False) -> tuple[Column, Column]
     return parsed, temperature
 
 
-def am2302_parse(payload: Column) -> tuple[Column, Column, Column]:
-    """(parsed, humidity, temperature) from AM2302 output; signs are not read."""
+def am2302_parse(payload: Column, signed: bool = False) -> tuple[Column, Column, Column]:
+    """(parsed, humidity, temperature) from AM2302 output; a minus before the temperature counts only if ``signed``."""
     parsed = F.coalesce(payload.rlike(AM2302_PATTERN), F.lit(False))
     humidity = F.when(parsed, F.regexp_extract(payload, AM2302_PATTERN, 1).cast("double"))
     temperature = F.when(parsed, F.regexp_extract(payload, AM2302_PATTERN, 2).cast("double"))
+    if signed:
+        below_zero = F.regexp_extract(payload, AM2302_BETWEEN_PATTERN, 1).rlike(r"[\s=]-\z")
+        temperature = F.when(below_zero, -temperature).otherwise(temperature)
     return parsed, humidity, temperature
 
 

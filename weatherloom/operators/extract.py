@@ -27,19 +27,24 @@ def extract_ds1820(raw_reads: DataFrame, signed: bool = False) -> DataFrame:
     return df.select(*KEY_COLUMNS, parsed.alias("parsed"), temperature.alias("temperature"))
 
 
-def extract_am2302(raw_reads: DataFrame) -> DataFrame:
-    """AM2302 attempts: humidity then temperature from two ``dd.dd`` groups on one line."""
+def extract_am2302(raw_reads: DataFrame, signed: bool = False) -> DataFrame:
+    """AM2302 attempts: humidity then temperature from two ``dd.dd`` groups on one line; below zero only if ``signed``."""
     df = _of_sensor(raw_reads, "AM2302")
-    parsed, humidity, temperature = am2302_parse(F.col("payload"))
+    parsed, humidity, temperature = am2302_parse(F.col("payload"), signed)
     return df.select(*KEY_COLUMNS, parsed.alias("parsed"), humidity.alias("humidity"),
                      temperature.alias("temperature"))
 
 
-def extract_bmp180(raw_reads: DataFrame) -> DataFrame:
-    """BMP180 attempts: strict JSON; numbers under ``temp`` and ``pressure`` (hPa, as written)."""
+#: What a written pressure is divided by to give hPa.
+PRESSURE_UNITS = {"hPa": 1, "Pa": 100}
+
+
+def extract_bmp180(raw_reads: DataFrame, unit: str = "hPa") -> DataFrame:
+    """BMP180 attempts: strict JSON; numbers under ``temp`` and ``pressure``, the latter written in ``unit``, given in hPa."""
     df = _of_sensor(raw_reads, "BMP180").withColumn("_v", bmp180_values(F.col("payload")))
     return df.select(*KEY_COLUMNS, F.col("_v.parsed").alias("parsed"),
-                     F.col("_v.temperature").alias("temperature"), F.col("_v.pressure").alias("pressure"))
+                     F.col("_v.temperature").alias("temperature"),
+                     (F.col("_v.pressure") / PRESSURE_UNITS[unit]).alias("pressure"))
 
 
 def with_readings(raw_reads: DataFrame, canonical: str = "_canon") -> DataFrame:
