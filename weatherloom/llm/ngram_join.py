@@ -79,10 +79,22 @@ def ngram_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
 
 
 def _columns(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
-    """The matrix cut into ``parts`` ranges of columns: one row for each set and range it has n-grams in."""
+    """The matrix cut into ``parts`` ranges of columns: one row for each set and range it has n-grams in.
+
+    A task writes equal sets once, so thousands of exact copies send little more than one.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = set()
         for batch in slices(batches, text):
             grams, starts = _sets(batch.column(text), words)
+            keys = _keys(grams, starts)
+            fresh = np.zeros(len(keys), dtype=bool)
+            for i, key in enumerate(keys.to_pylist()):
+                fresh[i] = key is not None and key not in written
+                written.add(key)
+            sizes = np.diff(starts)
+            grams, sizes, keys = grams[np.repeat(fresh, sizes)], sizes[fresh], keys.filter(pa.array(fresh))
+            starts = np.concatenate([[0], np.cumsum(sizes)])
             part = ((grams >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
             owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])) \
@@ -90,8 +102,8 @@ def _columns(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(grams)).astype(np.int32)),
                                              pa.array(grams.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part[first]), _keys(grams, starts).take(pa.array(owner[first])),
-                 pa.array(np.diff(starts)[owner[first]]), lists], names=["part", "set_key", "n", "grams"])
+                [pa.array(part[first]), keys.take(pa.array(owner[first])),
+                 pa.array(sizes[owner[first]]), lists], names=["part", "set_key", "n", "grams"])
 
     return docs.select(text).mapInArrow(cut, "part int, set_key binary, n long, grams array<long>")
 
