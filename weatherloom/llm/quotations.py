@@ -99,15 +99,15 @@ def conversations(messages: DataFrame, message: str = "message_id", sent: str =
         .where("message is not null and sent is not null")
     found = _latest_before(_statements(keyed, False, least_words), _statements(keyed, True, least_words), slot)
     links = cut_lineage(found.groupBy("message").agg(F.max_by("parent", F.struct(-F.col("level"), "size", "parent")).alias("parent")))
-    # Each round doubles the distance that a message looks back, until all have reached a start.
-    roots = links.select("message", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"))
-    while True:
-        further = roots.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        roots = cut_lineage(roots.join(further, "root", "left").select(
+    # Each round doubles the distance that a message looks back; those that have reached a start are not joined again.
+    roots = links.select("message", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    while roots.where("open").limit(1).count():
+        further = roots.select(F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
+                               F.col("open").alias("still"))
+        moved = roots.where("open").join(further, "root", "left").select(
             "message", "parent", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.isnotnull("next").alias("moved")))
-        if not roots.where("moved").limit(1).count():
-            break
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("still", F.lit(False)).alias("open"))
+        roots = cut_lineage(roots.where("not open").unionByName(moved))
     placed = parts.select(*messages.columns, clean.alias("own_text")).join(
         roots.select(F.col("message").alias(message), F.col("parent").alias("parent_id"), "root", "depth"), message, "left")
     return placed.select(*messages.columns, "own_text", "parent_id", F.coalesce("root", message).alias("conversation_id"),
