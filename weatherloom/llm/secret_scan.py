@@ -16,10 +16,12 @@ from weatherloom.llm.words import slices
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]+"), re.compile(r"[0-9a-f]+")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]+")
+CANDIDATE, PART = re.compile(r"[A-Za-z0-9+/_=-]+"), re.compile(r"[A-Za-z0-9]+")
+#: Characters between joining ones that a random string has at least once.
+LONG_PART = 6
 #: Forms of strings that look random but aren't secret: digests and UUIDs.
-KNOWN = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                   r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})", re.IGNORECASE)
+KNOWN = re.compile(r"(?<![a-z0-9])(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+                   r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![a-z0-9])", re.IGNORECASE)
 #: How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
@@ -33,9 +35,52 @@ def token_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def looks_random(word: str, encode, shortest: int, ratio: float) -> bool:
-    """Whether ``word`` mixes letters and digits, takes a token for every ``ratio`` characters or fewer, and has no known form."""
-    return (len(word) >= shortest and any(c.isdigit() for c in word) and any(c.isalpha() for c in word)
-            and not KNOWN.fullmatch(word) and len(word) <= ratio * len(encode(word)))
+    """Whether ``word`` has letters and takes a token for every ``ratio`` characters or fewer.
+
+    Without digits only letters count, or short words with hyphens between would look random.
+    """
+    if len(word) < shortest or not any(c.isalpha() for c in word):
+        return False
+    if any(c.isdigit() for c in word):
+        return len(word) <= ratio * len(encode(word))
+    parts = PART.findall(word)
+    return sum(map(len, parts)) <= ratio * sum(len(encode(part)) for part in parts)
+
+
+def random_stretches(run: str, encode, shortest: int, ratio: float) -> Iterator[tuple[int, int]]:
+    """Start and end of what looks random in ``run``: all that lies between known forms, or else parts that follow each other.
+
+    Each part gains ``ratio`` for a token and loses its length, so ordinary words end a
+    stretch, and a random string with joining characters inside stays whole.
+    """
+    start = 0
+    for known in [*KNOWN.finditer(run), None]:
+        end = known.start() if known else len(run)
+        if looks_random(run[start:end], encode, shortest, ratio):
+            yield start, end
+        elif end - start >= shortest:
+            parts = [(m.start(), m.end(), ratio * len(encode(m[0])) - len(m[0])) for m in PART.finditer(run, start, end)]
+            first = 0
+            while first < len(parts):
+                total, best, last = 0.0, 0.0, None
+                for k in range(first, len(parts)):
+                    total += parts[k][2]
+                    if total < 0:
+                        break
+                    if total >= best:
+                        best, last = total, k
+                if last is None:
+                    first += 1
+                    continue
+                # One joining character separates a stretch from other parts; more belong to it, as padding does.
+                a = parts[first - 1][1] + 1 if first else start
+                b = parts[last + 1][0] - 1 if last + 1 < len(parts) else end
+                # A list of short words or numbers has no part that looks random by itself.
+                if any(y - x >= LONG_PART and gain >= 0 for x, y, gain in parts[first:last + 1]) \
+                        and looks_random(run[a:b], encode, shortest, ratio):
+                    yield a, b
+                first = last + 1
+        start = known.end() if known else end
 
 
 def find_secrets(text: str, encode, shortest: int = 20, ratio: float = 2.2) -> list[tuple[str, int, int]]:
@@ -50,9 +95,9 @@ def find_secrets(text: str, encode, shortest: int = 20, ratio: float = 2.2) -> l
         found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 24]
         base = sorted(found, key=lambda s: s[1])
         for m in CANDIDATE.finditer(text):
-            if m.end() - m.start() >= shortest and looks_random(m[0], encode, shortest, ratio) \
-                    and not any(a < m.end() and m.start() < b for _, a, b in base):
-                found.append(("random", *m.span()))
+            if m.end() - m.start() >= shortest:
+                spans = [(m.start() + a, m.start() + b) for a, b in random_stretches(m[0], encode, shortest, ratio)]
+                found += [("random", *s) for s in spans if not any(a < s[1] and s[0] < b for _, a, b in base)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -62,9 +107,9 @@ def scan(docs: DataFrame, text: str = "text", spans: str = "secrets", shortest:
 
     ``assign`` is a value given to a password, token or key, ``access`` a cloud access
     key, ``hex`` a long hexadecimal string.  ``random`` is any other string of
-    ``shortest`` characters or more, with letters and digits, that takes a token for
-    every ``ratio`` characters or fewer, unless it is a digest or a UUID or touches
-    another secret.  Null and empty texts have an empty list; repeated rows stay; an
+    ``shortest`` characters or more, with letters, that takes a token for every
+    ``ratio`` characters or fewer, also within a longer run such as a path or a
+    setting.  Digests and UUIDs are left out, and so is what touches another secret.  Null and empty texts have an empty list; repeated rows stay; an
     empty table stays empty; an existing column ``spans`` is replaced.
     """
     ranks, docs = token_ranks(vocabulary), docs.drop(spans)
