@@ -50,10 +50,12 @@ def normalised(text: Column) -> Column:
 
 
 def _with_contexts(found: Column) -> Column:
-    """Passages with words, each with ``whole``, its normalised text, and what it answers: passages of the next level beside it."""
-    plain = F.filter(F.transform(found, lambda p: F.struct(
-        p["level"].alias("level"), p["lines"].alias("lines"), normalised(F.array_join(p["lines"], " ")).alias("whole"))),
-        lambda p: p["whole"].isNotNull())
+    """Passages with words besides attributions, each with ``whole``, its normalised text, and what it answers: passages of the next level beside it."""
+    def without_attribution(p: Column) -> Column:
+        return bound(F.filter(p["lines"], lambda x: ~F.rlike(x, F.lit(ATTRIBUTION))), lambda lines: F.struct(
+            p["level"].alias("level"), lines.alias("lines"), normalised(F.array_join(lines, " ")).alias("whole")))
+
+    plain = F.filter(F.transform(found, without_attribution), lambda p: p["whole"].isNotNull())
     return bound(plain, lambda known: F.transform(known, lambda p, i: F.struct(
         p["level"].alias("level"), p["lines"].alias("lines"), p["whole"].alias("whole"),
         F.filter(F.array(F.get(known, i - 1), F.get(known, i + 1)), lambda o: o["level"] == p["level"] + 1).alias("answered"))))
@@ -64,19 +66,22 @@ def _statements(parts: DataFrame, own: bool, least_words: int) -> DataFrame:
 
     Each comes alone and, with ``context`` 1, once more for each passage that it answers.
     A whole passage also comes with each line of these, since quotations get trimmed.
+    Of what is quoted, lines under ``least_words`` words count only as a whole passage.
     """
     rows = parts.select("message", "sent", F.explode(_with_contexts(F.col("passages"))).alias("p")) \
         .where("p.level = 0" if own else "p.level > 0")
     said = F.array_distinct(F.concat(F.array("p.whole"), F.transform("p.lines", normalised)))
     rows = rows.select("message", "sent", "p.level", "p.whole", "p.answered", F.explode(said).alias("said")) \
-        .where(F.size(F.split("said", " ")) >= least_words)
+        .where("said is not null").withColumn("long", F.size(F.split("said", " ")) >= least_words)
+    if not own:
+        rows = rows.where("long or said = whole")
     lines = F.flatten(F.transform("answered", lambda o: F.transform(o["lines"], normalised)))
     answered = F.concat(F.transform("answered", lambda o: o["whole"]),
                         F.when(F.col("said") == F.col("whole"), lines).otherwise(F.array().cast("array<string>")))
     contexts = F.concat(F.array(F.lit("")), F.array_distinct(F.filter(answered, lambda x: x.isNotNull())))
-    return rows.select("message", "sent", "level", "said", F.explode(contexts).alias("answers")).select(
+    return rows.select("message", "sent", "level", "said", "long", F.explode(contexts).alias("answers")).select(
         "message", "sent", "level", F.md5(F.concat_ws("\n", "said", "answers")).alias("hash"), F.length("said").alias("size"),
-        (F.col("answers") != "").cast("int").alias("context"))
+        (F.col("answers") != "").cast("int").alias("context"), (F.col("long") | (F.col("answers") != "")).alias("sure"))
 
 
 def _latest_before(quoted: DataFrame, said: DataFrame, slot: int) -> DataFrame:
@@ -106,7 +111,8 @@ def conversations(messages: DataFrame, message: str = "message_id", sent: str =
     ``message`` must be a unique long; ``sent`` is a time or a whole number of seconds.
     ``own_text`` leaves out quotations and the lines that announce them.  The parent
     is the latest earlier message that says what is quoted, by least quote level, then
-    one that answers what the next quote level says, then by longest passage; shorter ones than ``least_words`` words don't count.  A message
+    one that answers what the next quote level says, then by longest passage.  Passages under
+    ``least_words`` words come last unless the next quote level fits.  A message
     whose quotations aren't found starts a conversation (``depth`` 0), and so does one
     with a null text or time.  Equal messages at one time count as the one with the
     largest id.  Rows with a null id stay alone.  An empty table gives no rows.
@@ -121,7 +127,7 @@ def conversations(messages: DataFrame, message: str = "message_id", sent: str =
         .where("message is not null and sent is not null")
     found = _latest_before(_statements(keyed, False, least_words), _statements(keyed, True, least_words), slot)
     links = cut_lineage(found.groupBy("message").agg(F.max_by(
-        "parent", F.struct(-F.col("level"), "context", "size", "parent")).alias("parent")))
+        "parent", F.struct("sure", -F.col("level"), "context", "size", "parent")).alias("parent")))
     # Each round doubles the distance that a message looks back; those that have reached a start are not joined again.
     roots = links.select("message", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
     while roots.where("open").limit(1).count():
