@@ -55,7 +55,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 
     A document stays whole.  It is taken if at least half of it is served by time 1,
     so a source misses its target by half a document at most.  ``finish`` is the time
-    of its first pass; sort by it for the order of the mix.  The shuffle follows
+    of its first pass; ``mixed_documents`` sorts by the time of each pass.  The shuffle follows
     ``seed``, id and text, so reruns agree.  Null texts have no words and are not
     taken.  A null source is a source of its own.  Equal rows are documents of their
     own.  An empty table gives no rows; columns of these names are replaced.
@@ -85,6 +85,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, with a row for each time a document is taken."""
+    """The mix itself: the columns of ``docs``, with a row for each time a document is taken, sorted by when that pass finishes."""
     rows = mix(docs, **options)
-    return rows.withColumn("copies", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    passes = F.sequence(F.lit(0), F.col("copies") - 1)
+    return rows.where("copies > 0").select(F.struct(*docs.columns).alias("row"), "finish", (F.col("source_size") / F.col("target")).alias("pass_time"),
+                                           F.explode(passes).alias("pass")) \
+        .orderBy(F.col("finish") + F.col("pass") * F.col("pass_time")).select("row.*")
