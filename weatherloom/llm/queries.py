@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import licenses, mixing, neighbours, ngram_join, quality_votes, secret_scan, token_files, word_table
+from weatherloom.llm import (importance, licenses, line_runs, mixing, neighbours, ngram_join, quality_votes, secret_scan,
+                             token_files, word_table)
 from weatherloom.session import work_dir
 from weatherloom.sources.tables import table_path
 
@@ -77,3 +78,15 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and class of each vector: equal label and a cosine of 0.98 or more."""
     return neighbours.near_vectors(read(spark, folder, "embeddings"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many of them other documents share, and the digest of the text without those."""
+    rows = line_runs.drop_common_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents drawn for their likeness to ``benchmark``, by rank, with all documents' weights."""
+    rows = importance.resample(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    return rows.select("row.doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
