@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from weatherloom import schemas
 from weatherloom.functions.forms import strict_number
-from weatherloom.functions.payloads import bmp180_values
+from weatherloom.functions.payloads import BMP180
 from weatherloom.operators.approx import approx_weather_quantiles
 from weatherloom.operators.models import impute_missing_measures, sigma_clip_daily
 from weatherloom.plans.storage import append_weather
@@ -32,10 +32,11 @@ def test_number_before_a_unicode_line_end_is_no_number(spark):
 
 
 def test_huge_and_deep_json_payloads(spark):
+    parsed, values = BMP180.payload.read(F.col("p"))
     payloads = ['{"temp": ' + "9" * 400 + ', "pressure": 1000}', "[" * 100_000, '{"temp": 21}']
-    rows = spark.createDataFrame([(p,) for p in payloads], "p string").coalesce(1).select(bmp180_values("p").alias("v")).collect()
-    assert [r.v.parsed for r in rows] == [True, False, True]
-    assert rows[0].v.temperature == float("inf") and rows[2].v.temperature == 21.0
+    rows = spark.createDataFrame([(p,) for p in payloads], "p string").coalesce(1).select(parsed.alias("parsed"), values["temperature"].alias("temperature")).collect()
+    assert [r.parsed for r in rows] == [True, False, True]
+    assert rows[0].temperature == float("inf") and rows[2].temperature == 21.0
 
 
 @pytest.mark.parametrize("value, n", [("21.437", 100), ("0.100", 3)])

@@ -40,20 +40,6 @@ def test_append_weather_is_idempotent(spark, small_dir, tmp_path):
     assert spark.read.parquet(target).count() == len(added)
 
 
-def test_merge_any_split_and_replay(spark, small_dir, tmp_path):
-    raw = read_table(spark, small_dir, "raw_reads")
-    expected = C.clean_runs(raw).toPandas()
-    target = str(tmp_path / "merged")
-    got = ST.merge_clean_runs(spark, raw, target, ["2025-01-01T00:00:00Z"]).toPandas()
-    assert_same(got, expected)
-    ST.merge_batch(C.clean_runs(raw.where(F.col("received_at") >= "2025-01-01T00:00:00Z")), target, 1)
-    assert_same(ST.read_merged(spark, target).toPandas(), expected)
-    other = str(tmp_path / "merged_other")
-    got = ST.merge_clean_runs(spark, raw, other, ["2024-04-01T00:00:00Z", "2024-11-15T00:00:00Z",
-                                                  "2025-08-01T00:00:00Z"])
-    assert_same(got.toPandas(), expected)
-
-
 def test_ingest_submissions_rerun(spark, small_dir, tmp_path):
     subs, weather = read_table(spark, small_dir, "submissions"), read_table(spark, small_dir, "weather")
     target, quarantine = str(tmp_path / "w"), str(tmp_path / "q")

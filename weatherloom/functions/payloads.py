@@ -1,18 +1,18 @@
-"""Recognisers for the three sensors' raw output.
+"""Recognisers for the sensors' raw output and the endpoint's responses, as built-in column expressions.
 
-The DS1820 and AM2302 formats are matched with Java regular expressions on
-the JVM.  JSON validity for BMP180 output and endpoint responses needs a strict
-RFC 8259 check that Spark's lenient JSON readers do not give (they accept
-trailing text after a value, for instance), so it runs as a small Python
-helper over Arrow batches.
+A sensor is declared by its name and the format of its output.  A format says
+which payloads it can read and where each measure stands in them, so a new
+sensor model takes one ``Sensor`` in the list that the readers are given.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DS1820_PATTERN = r"(?s)crc=.{3}YES.*t=([0-9]+)\n?\z"
 """CRC flag ``YES`` three characters after ``crc=``, then trailing ``t=`` digits (thousandths of a degree)."""
@@ -26,128 +26,139 @@ AM2302_PATTERN = r"([0-9]{2}\.[0-9]{2})[^\n]+([0-9]{2}\.[0-9]{2})"
 AM2302_BETWEEN_PATTERN = r"[0-9]{2}\.[0-9]{2}([^\n]+)[0-9]{2}\.[0-9]{2}"
 """The text between the two groups of ``AM2302_PATTERN``, which ends with the temperature's sign."""
 
+SHT31_PATTERN = r"\A\s*T=(-?[0-9]+\.[0-9]+) RH=(-?[0-9]+\.[0-9]+)\s*\z"
+"""Temperature, then humidity, and nothing else."""
+
+NUMBER_PATTERN = r"-?(?<![0-9.])[0-9]+\.[0-9]+(?![0-9.])"
+"""A whole stretch of digits and points that is one decimal number, with the minus sign right before it."""
+
+MEASURES = ("temperature", "humidity", "pressure")
+
 SENSOR_ORDER = {"DS1820": 0, "AM2302": 1, "BMP180": 2}
 """Position of each sensor in the collector's fixed order."""
 
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def canonical_sensor(c: Column) -> Column:
     """Sensor name trimmed of spaces and upper-cased."""
     return F.upper(F.trim(c))
 
 
+def is_json(text: Column) -> Column:
+    """True if ``text`` is one JSON value by RFC 8259 with nothing after it, and that value isn't null.
+
+    The reader ignores what follows a value.  So ``text`` is read twice, as the
+    only element of an array and as a field of an object: no text that goes on
+    after its first value fits into both.
+    """
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", JSON_OPTIONS)
+    return F.coalesce((F.size(element) == 1) & field["value"].isNotNull(), F.lit(False))
+
+
+def json_field(text: Column, name: str, kind: str) -> Column:
+    """Field ``name`` of a JSON object as ``kind``; null if it is of another kind or ``text`` is no object."""
+    value = F.from_json(text, f"`{name}` {kind}", JSON_OPTIONS)[name]
+    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), value)
+
+
 def ds1820_parse(payload: Column, signed: bool = False) -> tuple[Column, Column]:
     """(parsed, temperature) from DS1820 output."""
-    pattern = DS1820_SIGNED_PATTERN if signed else DS1820_PATTERN
-    parsed = F.coalesce(payload.rlike(pattern), F.lit(False))
-    digits = F.regexp_extract(payload, pattern, 1)
-    temperature = F.when(parsed, digits.cast("double") / F.lit(1000.0))
-    return parsed, temperature
+    parsed, values = TextFormat(DS1820_SIGNED_PATTERN if signed else DS1820_PATTERN, {"temperature": 1}, 1000).read(payload)
+    return parsed, values["temperature"]
 
 
 def am2302_parse(payload: Column, signed: bool = False) -> tuple[Column, Column, Column]:
     """(parsed, humidity, temperature) from AM2302 output; a minus before the temperature counts only if ``signed``."""
-    parsed = F.coalesce(payload.rlike(AM2302_PATTERN), F.lit(False))
-    humidity = F.when(parsed, F.regexp_extract(payload, AM2302_PATTERN, 1).cast("double"))
-    temperature = F.when(parsed, F.regexp_extract(payload, AM2302_PATTERN, 2).cast("double"))
+    parsed, values = AM2302.payload.read(payload)
+    humidity, temperature = values["humidity"], values["temperature"]
     if signed:
         below_zero = F.regexp_extract(payload, AM2302_BETWEEN_PATTERN, 1).rlike(r"[\s=]-\z")
         temperature = F.when(below_zero, -temperature).otherwise(temperature)
     return parsed, humidity, temperature
 
 
-BMP180_VALUES = T.StructType([
-    T.StructField("parsed", T.BooleanType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("pressure", T.DoubleType()),
-])
-
-
-def _make_bmp180_values():
-    def helpers():
-        """Strict JSON decoding; defined here so Spark ships it to workers by value."""
-        import json
-        import math
-
-        def reject(name):
-            raise ValueError(name)
-
-        def decode(text):
-            return json.loads(text, parse_constant=reject, parse_int=float)
-
-        def number(value):
-            if isinstance(value, bool) or not isinstance(value, float):
-                return None
-            out = float(value)
-            return None if math.isnan(out) else out
-
-        return decode, number
-
-    def bmp180(payload: pd.Series) -> pd.DataFrame:
-        decode, number = helpers()
-        parsed, temps, pressures = [], [], []
-        for text in payload:
-            ok, t, p = False, None, None
-            if isinstance(text, str):
-                try:
-                    value = decode(text)
-                    ok = value is not None
-                    if isinstance(value, dict):
-                        t, p = number(value.get("temp")), number(value.get("pressure"))
-                except (ValueError, RecursionError):
-                    ok = False
-            parsed.append(ok)
-            temps.append(t)
-            pressures.append(p)
-        return pd.DataFrame({"parsed": parsed, "temperature": temps, "pressure": pressures})
-
-    return F.pandas_udf(bmp180, BMP180_VALUES)
-
-
-def _make_response_outcome():
-    def helpers():
-        """Strict JSON decoding; defined here so Spark ships it to workers by value."""
-        import json
-        import math
-
-        def reject(name):
-            raise ValueError(name)
-
-        def decode(text):
-            return json.loads(text, parse_constant=reject, parse_int=float)
-
-        def number(value):
-            if isinstance(value, bool) or not isinstance(value, float):
-                return None
-            out = float(value)
-            return None if math.isnan(out) else out
-
-        return decode, number
-
-    def outcome(response: pd.Series) -> pd.Series:
-        decode, _ = helpers()
-        out = []
-        for text in response:
-            if not isinstance(text, str):
-                out.append("transport_failed")
-                continue
-            try:
-                value = decode(text)
-            except (ValueError, RecursionError):
-                out.append("undecodable")
-                continue
-            if value is None:
-                out.append("undecodable")
-            elif isinstance(value, dict) and value.get("error") is not None:
-                out.append("api_error")
-            else:
-                out.append("ok")
-        return pd.Series(out, dtype=object)
-
-    return F.pandas_udf(outcome, T.StringType())
-
-
-bmp180_values = _make_bmp180_values()
-"""Validate BMP180 output as one strict RFC 8259 JSON value; take ``temp`` and ``pressure`` when numbers."""
-
-response_outcome = _make_response_outcome()
-"""Classify an endpoint response body: transport_failed, undecodable, api_error or ok."""
+class Format(Protocol):
+    """How a sensor writes its measures."""
+
+    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
+        """Whether the payload can be read (never null), and each measure as a double."""
+
+
+@dataclass(frozen=True)
+class TextFormat:
+    """Text that holds ``pattern``; each measure is one of its groups, divided by ``divisor``."""
+
+    pattern: str
+    groups: Mapping[str, int]
+    divisor: int = 1
+
+    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
+        parsed = F.coalesce(payload.rlike(self.pattern), F.lit(False))
+        return parsed, {measure: F.when(parsed, F.regexp_extract(payload, self.pattern, group).cast("double") / self.divisor)
+                        for measure, group in self.groups.items()}
+
+
+@dataclass(frozen=True)
+class LineFormat:
+    """Text with two or more decimal numbers on a line; the first such line gives measure ``first`` first and ``last`` last."""
+
+    first: str
+    last: str
+
+    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
+        lines = F.transform(F.split(payload, "\n"), lambda line: F.regexp_extract_all(line, F.lit(NUMBER_PATTERN), F.lit(0)))
+        numbers = F.get(F.filter(lines, lambda found: F.size(found) >= 2), F.lit(0))
+        return numbers.isNotNull(), {self.first: F.get(numbers, F.lit(0)).cast("double"),
+                                     self.last: F.element_at(numbers, -1).cast("double")}
+
+
+@dataclass(frozen=True)
+class JsonFormat:
+    """One JSON value; measures are the numbers in ``fields`` of an object.
+
+    With ``mixed_units``, pressures that can only be in Pa are given in hPa.
+    """
+
+    fields: Mapping[str, str]
+    mixed_units: bool = False
+
+    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
+        parsed = is_json(payload)
+        values = {measure: F.when(parsed, json_field(payload, field, "double"))
+                  for measure, field in self.fields.items()}
+        if self.mixed_units:
+            pressure = values["pressure"]
+            values["pressure"] = F.when((pressure > 80_000) & (pressure < 120_000), pressure / 100).otherwise(pressure)
+        return parsed, values
+
+
+@dataclass(frozen=True)
+class Sensor:
+    """A sensor model: its name in the log, in capitals, and the format of its output."""
+
+    name: str
+    payload: Format
+
+
+DS1820 = Sensor("DS1820", TextFormat(DS1820_PATTERN, {"temperature": 1}, 1000))
+AM2302 = Sensor("AM2302", TextFormat(AM2302_PATTERN, {"humidity": 1, "temperature": 2}))
+BMP180 = Sensor("BMP180", JsonFormat({"temperature": "temp", "pressure": "pressure"}))
+SHT31 = Sensor("SHT31", TextFormat(SHT31_PATTERN, {"temperature": 1, "humidity": 2}))
+
+COLLECTOR_SENSORS = (DS1820, AM2302, BMP180)
+"""The sensors of the collector, in its order and as it reads them."""
+
+CORRECTED_SENSORS = (
+    Sensor("DS1820", TextFormat(DS1820_SIGNED_PATTERN, {"temperature": 1}, 1000)),
+    Sensor("AM2302", LineFormat("humidity", "temperature")),
+    Sensor("BMP180", JsonFormat({"temperature": "temp", "pressure": "pressure"}, mixed_units=True)),
+)
+"""The same sensors, read with their minus signs, one-digit values and pressures in Pa."""
+
+
+def response_outcome(response: Column) -> Column:
+    """Class of an endpoint response body: transport_failed, undecodable, api_error or ok."""
+    return (F.when(response.isNull(), "transport_failed").when(~is_json(response), "undecodable")
+            .when(json_field(response, "error", "string").isNotNull(), "api_error").otherwise("ok"))

@@ -52,6 +52,6 @@ def local_date(c, zone) -> Column:
     return utc_date(shifted)
 
 
-def chunk_of(c, seconds: int) -> Column:
+def chunk_of(c, seconds: int | Column) -> Column:
     """Index of the ``seconds``-long UTC interval holding ``c``; increases with time."""
-    return F.floor(F.unix_micros(_col(c)) / F.lit(seconds * 1_000_000)).cast("bigint")
+    return F.floor(F.unix_micros(_col(c)) / (F.lit(seconds).cast("bigint") * 1_000_000)).cast("bigint")

@@ -7,10 +7,12 @@ them; rows differing in any column (sensor spelling included) stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.functions.payloads import canonical_sensor
+from weatherloom.functions.payloads import COLLECTOR_SENSORS, Sensor, canonical_sensor
 from weatherloom.operators.extract import normalize_reads, with_readings
 from weatherloom.operators.validate import flag_sane
 from weatherloom.schemas import RAW_READS, SENSORS
@@ -24,19 +26,17 @@ def dedupe_raw_reads(raw_reads: DataFrame) -> DataFrame:
     return raw_reads.select(*RAW_COLUMNS).distinct()
 
 
-def attempt_table(raw_reads: DataFrame, by_run: bool = False) -> DataFrame:
-    """Flagged readings of the distinct raw rows of known sensors, every attempt kept.
+def attempt_table(raw_reads: DataFrame, by_run: bool = False, sensors: Sequence[Sensor] = COLLECTOR_SENSORS) -> DataFrame:
+    """Flagged readings of the distinct raw rows of ``sensors``, every attempt kept.
 
     Readings are recognised on the scan itself (a narrow step), before any
-    shuffle: the Arrow-batched JSON check reports no output partitioning, so
-    running it after a shuffle would force the following steps to shuffle
-    again.  With ``by_run=True`` the rows are then hash-partitioned by
+    shuffle.  With ``by_run=True`` the rows are then hash-partitioned by
     ``run_id`` once, and copy removal and every per-run step reuse that.
     Readings depend only on raw columns, so removing copies after recognising
     them equals recognising the distinct rows.
     """
     df = raw_reads.select(*RAW_COLUMNS).withColumn("_canon", canonical_sensor(F.col("sensor")))
-    df = with_readings(df.where(F.col("_canon").isin(*SENSORS)), canonical="_canon")
+    df = with_readings(df.where(F.col("_canon").isin(*(s.name for s in sensors))), sensors=sensors)
     if by_run:
         df = df.repartition("run_id")
     df = df.distinct().withColumn("sensor", F.col("_canon")).drop("_canon")
@@ -62,11 +62,6 @@ def pick_usable(attempts: DataFrame, tries: int = MAX_TRIES) -> DataFrame:
                       F.col("_r.pressure").alias("pressure"), F.col("_r.sane").alias("sane"))
 
 
-def usable_attempts(raw_reads: DataFrame, tries: int = MAX_TRIES, by_run: bool = False) -> DataFrame:
-    """Flagged attempts ``1..tries`` of the raw log, one row per (run_id, sensor, call_seq, attempt)."""
-    return pick_usable(attempt_table(raw_reads.where(F.col("attempt").between(1, tries)), by_run=by_run), tries)
-
-
 def quarantine_raw_reads(raw_reads: DataFrame) -> DataFrame:
     """Distinct raw rows that cannot contribute a reading, with the first reason that applies.
 

@@ -7,11 +7,13 @@ and null measures.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.functions.payloads import am2302_parse, bmp180_values, canonical_sensor, ds1820_parse
-from weatherloom.schemas import SENSORS
+from weatherloom.functions.payloads import (BMP180, COLLECTOR_SENSORS, MEASURES, Sensor, am2302_parse, canonical_sensor,
+                                            ds1820_parse)
 
 KEY_COLUMNS = ["run_id", "sensor", "call_seq", "attempt", "read_at"]
 
@@ -41,34 +43,32 @@ PRESSURE_UNITS = {"hPa": 1, "Pa": 100}
 
 def extract_bmp180(raw_reads: DataFrame, unit: str = "hPa") -> DataFrame:
     """BMP180 attempts: strict JSON; numbers under ``temp`` and ``pressure``, the latter written in ``unit``, given in hPa."""
-    df = _of_sensor(raw_reads, "BMP180").withColumn("_v", bmp180_values(F.col("payload")))
-    return df.select(*KEY_COLUMNS, F.col("_v.parsed").alias("parsed"),
-                     F.col("_v.temperature").alias("temperature"),
-                     (F.col("_v.pressure") / PRESSURE_UNITS[unit]).alias("pressure"))
+    parsed, values = BMP180.payload.read(F.col("payload"))
+    return _of_sensor(raw_reads, "BMP180").select(
+        *KEY_COLUMNS, parsed.alias("parsed"), values["temperature"].alias("temperature"),
+        (values["pressure"] / PRESSURE_UNITS[unit]).alias("pressure"))
 
 
-def with_readings(raw_reads: DataFrame, canonical: str = "_canon") -> DataFrame:
+def with_readings(raw_reads: DataFrame, canonical: str = "_canon", sensors: Sequence[Sensor] = COLLECTOR_SENSORS) -> DataFrame:
     """Add parsed, temperature, humidity and pressure, choosing the format by canonical sensor.
 
     Expects the canonical sensor name in column ``canonical``.  A single
-    projection: each recogniser runs only on its own sensor's rows, and fields
-    a sensor does not measure are null.
+    projection: each format reads only its own sensor's rows, and fields a
+    sensor does not measure are null.  All four are null for a sensor that
+    ``sensors`` doesn't list.
     """
-    payload = F.col("payload")
-    is_ds, is_am, is_bmp = (F.col(canonical) == s for s in SENSORS)
-    ds_ok, ds_t = ds1820_parse(payload)
-    am_ok, am_h, am_t = am2302_parse(payload)
-    df = raw_reads.withColumn("_bmp", bmp180_values(F.when(is_bmp, payload)))
-    parsed = F.when(is_ds, ds_ok).when(is_am, am_ok).when(is_bmp, F.col("_bmp.parsed"))
-    temperature = F.when(is_ds, ds_t).when(is_am, am_t).when(is_bmp, F.col("_bmp.temperature"))
-    return (df.withColumn("parsed", parsed).withColumn("temperature", temperature)
-            .withColumn("humidity", F.when(is_am, am_h))
-            .withColumn("pressure", F.when(is_bmp, F.col("_bmp.pressure"))).drop("_bmp"))
+    chosen = {name: F.lit(None).cast("boolean" if name == "parsed" else "double") for name in ("parsed", *MEASURES)}
+    for sensor in sensors:
+        parsed, values = sensor.payload.read(F.col("payload"))
+        for name, value in {"parsed": parsed, **values}.items():
+            chosen[name] = F.when(F.col(canonical) == sensor.name, value).otherwise(chosen[name])
+    return raw_reads.withColumns(chosen)
 
 
 def normalize_reads(raw_reads: DataFrame) -> DataFrame:
     """One typed reading per attempt of a known sensor, the sensor name made canonical."""
-    df = raw_reads.withColumn("sensor", canonical_sensor(F.col("sensor"))).where(F.col("sensor").isin(*SENSORS))
+    df = raw_reads.withColumn("sensor", canonical_sensor(F.col("sensor"))).where(
+        F.col("sensor").isin(*(s.name for s in COLLECTOR_SENSORS)))
     df = with_readings(df, canonical="sensor")
     return df.select("run_id", "station_id", "sensor", "call_seq", "attempt", "read_at", "received_at",
                      "payload", "parsed", "temperature", "humidity", "pressure")

@@ -40,7 +40,7 @@ def _sensor_pos():
 def resolve_attempts(attempts: DataFrame) -> DataFrame:
     """One row per (run_id, sensor, call_seq): first sane attempt, else last parsed, else none.
 
-    ``attempts`` is ``usable_attempts`` output.  ``resolution`` is ``sane``,
+    ``attempts`` is ``pick_usable`` output.  ``resolution`` is ``sane``,
     ``fallback`` or ``failed``.
     """
     g = attempts.groupBy("run_id", "sensor", "call_seq").agg(

@@ -20,13 +20,21 @@ from pyspark.sql import types as T
 from weatherloom.functions.timecols import chunk_of
 
 DEFAULT_CHUNK_SECONDS = 3600
+CHUNK_ROWS = 50_000
+"""Rows that a chunk holds on average where its length follows from the table."""
 SPAN_CHUNKS = 3600
 """Chunks whose counts are summed in one task before the spans themselves are."""
 NULL_CHUNK = -(2 ** 62)
 """Chunk of rows whose time is null: below every real chunk, as nulls sort first in ascending order."""
 
 
-def _chunk(ts: str, seconds: int) -> Column:
+def even_chunk_seconds(df: DataFrame, ts: str, rows: int = CHUNK_ROWS) -> Column:
+    """The length of chunks that hold about ``rows`` rows of ``df`` on average, a second at least; one value for the whole plan."""
+    span = F.unix_seconds(F.max(ts)) - F.unix_seconds(F.min(ts))
+    return df.select(F.greatest(F.floor(span * rows / F.greatest(F.count("*"), F.lit(1))), F.lit(1))).scalar()
+
+
+def _chunk(ts: str, seconds: int | Column) -> Column:
     return F.coalesce(chunk_of(ts, seconds), F.lit(NULL_CHUNK).cast("bigint"))
 
 
@@ -60,7 +68,7 @@ def group_columns(df: DataFrame, keys: list[str], prefix: str = "_g") -> tuple[D
 
 def running_count(df: DataFrame, keys: list[str], ts: str, order: list[Column], name: str = "n",
                   flag: Column | None = None, total: str | None = None,
-                  chunk_seconds: int | None = None) -> DataFrame:
+                  chunk_seconds: int | Column | None = None) -> DataFrame:
     """Add ``name``: rows (or rows with ``flag`` true) up to and including each row.
 
     Rows are ordered by ``order`` within ``keys``; ``order`` must start with
@@ -70,7 +78,9 @@ def running_count(df: DataFrame, keys: list[str], ts: str, order: list[Column],
     before a chunk are summed in two levels, within its span and over spans.
     """
     df, g = group_columns(df, keys)
-    df = df.withColumn("_chunk", _chunk(ts, chunk_seconds or (DEFAULT_CHUNK_SECONDS if keys else 1)))
+    if chunk_seconds is None:
+        chunk_seconds = DEFAULT_CHUNK_SECONDS if keys else 1
+    df = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
     unit = F.lit(1).cast("long") if flag is None else flag.cast("long")
     df = df.withColumn("_unit", F.coalesce(unit, F.lit(0).cast("long")))
     summary = df.groupBy(*g, "_chunk").agg(F.sum("_unit").alias("_chunk_count")).withColumn(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.functions.stats import SUMMARY_MEASURES, mean, six_stats
 from weatherloom.functions.timecols import local_date, utc_date, utc_day_start, utc_hour, utc_month
-from weatherloom.operators.sequence import running_count
+from weatherloom.operators.sequence import even_chunk_seconds, running_count
 
 WEATHER_DAILY_SQL = """
 SELECT date_trunc('day', created_at AT TIME ZONE 'UTC') AS day,
@@ -220,12 +220,13 @@ def assign_buckets(weather: DataFrame, quantiles, start=None, end=None, by: tupl
 
     ``n`` runs from 1 to ``total`` within each ``by`` group, the width is
     ``w = max(total div max(quantiles - 1, 1), 1)`` and ``bucket = n div w``.
-    Numbering is chunked by hour, so no task holds a whole group.
+    Numbering is done in chunks of time with about equal numbers of rows, so no task
+    holds a whole group.
     """
     rows = time_range(weather, start, end, keep=keep)
     keys = list(by)
     numbered = running_count(rows, keys, "created_at", [F.col("created_at"), F.col("id")],
-                             name="n", total="total")
+                             name="n", total="total", chunk_seconds=even_chunk_seconds(rows, "created_at"))
     w = _width(quantiles, F.col("total"))
     return numbered.withColumn("width", w).withColumn("bucket", F.floor(F.col("n") / F.col("width")).cast("long"))
 

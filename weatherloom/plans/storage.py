@@ -5,10 +5,6 @@
   table with ids after its largest id.  The appended table keeps the natural
   key (``run_id`` or ``submission_id``), which is both the record of what was
   appended and the guard that keeps a rerun from adding a row twice.
-* ``merge_batch`` / ``read_merged`` upsert cleaned runs by ``run_id``: each
-  batch is written to its own folder (a replay overwrites the same folder) and
-  readers take the newest row of each run.  ``compact_merged`` rewrites the
-  resolved table when the batch folders pile up.
 
 All appends are partitioned by the UTC date of their time column and sorted
 by time within files, so time-range queries prune folders and row groups.
@@ -16,8 +12,6 @@ by time within files, so time-range queries prune folders and row groups.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +21,6 @@ from weatherloom.functions.timecols import utc_date
 from weatherloom.operators.attempts import attempt_table, quarantine_raw_reads
 from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import assign_defaults, enforce_schema, parse_submissions
-from weatherloom.plans.cleaning import CLEAN_COLUMNS, clean_runs, write_time_partitioned
 from weatherloom.sources.tables import check_schema
 
 WEATHER_COLUMNS = schemas.WEATHER.fieldNames()
@@ -126,42 +119,3 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, weather: Dat
      .parquet(target))
     appended = spark.read.schema(rows.schema).parquet(target).select(*WEATHER_COLUMNS)
     return weather.select(*WEATHER_COLUMNS).unionByName(appended)
-
-
-def merge_batch(batch_clean: DataFrame, target: str, seq: int) -> None:
-    """Merge one batch's clean runs into ``target`` as batch ``seq``.
-
-    The batch folder is overwritten, so replaying a batch leaves the table as
-    it was.  Later batches win when they hold the same run.
-    """
-    (batch_clean.select(*CLEAN_COLUMNS).withColumn("created_date", utc_date("created_at"))
-     .write.mode("overwrite").partitionBy("created_date").parquet(os.path.join(target, f"batch={seq:012d}")))
-
-
-def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table: the newest row of every run over all batch folders."""
-    df = spark.read.parquet(target)
-    latest = df.groupBy("run_id").agg(F.max(F.struct("batch", *[c for c in CLEAN_COLUMNS if c != "run_id"])).alias("_r"))
-    return latest.select("run_id", *[F.col(f"_r.{c}").alias(c) for c in CLEAN_COLUMNS if c != "run_id"])
-
-
-def compact_merged(spark: SparkSession, target: str, out: str) -> None:
-    """Rewrite the resolved merged table into ``out``, partitioned by UTC date."""
-    write_time_partitioned(read_merged(spark, target), out)
-
-
-def merge_clean_runs(spark: SparkSession, raw_reads: DataFrame, target: str, bounds: list) -> DataFrame:
-    """Split the log into batches by ``received_at`` at ``bounds`` and merge each batch in turn.
-
-    Each batch is cleaned on its own; the merged result equals cleaning the
-    whole log because a run's rows share one arrival time.
-    """
-    edges = [None, *bounds, None]
-    for seq, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-        batch = raw_reads
-        if lo is not None:
-            batch = batch.where(F.col("received_at") >= F.lit(lo).cast("timestamp"))
-        if hi is not None:
-            batch = batch.where(F.col("received_at") < F.lit(hi).cast("timestamp"))
-        merge_batch(clean_runs(batch), target, seq)
-    return read_merged(spark, target)

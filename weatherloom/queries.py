@@ -10,11 +10,14 @@ table read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.operators import approx as AP
 from weatherloom.operators import attempts as A
+from weatherloom.operators import daily_series, declared, run_audit, sql_names
 from weatherloom.operators import deliveries as D
 from weatherloom.operators import extract as X
 from weatherloom.operators import models as M
@@ -24,6 +27,7 @@ from weatherloom.operators import resolve as V
 from weatherloom.operators import submissions as U
 from weatherloom.operators import summaries as S
 from weatherloom.operators import validate as F2
+from weatherloom.plans import backfill, merged_runs
 from weatherloom.plans import cleaning as C
 from weatherloom.plans import storage as ST
 from weatherloom.plans import weather_store as WS
@@ -95,6 +99,16 @@ def daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return S.daily_extremes(_weather(spark, folder))
 
 
+def weather_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that SQL users read under the three fixed names, with 100 buckets over all time."""
+    sql_names.register(spark, sql_names.files(table_path(folder, "weather")))
+    return spark.sql(sql_names.WEATHER_VIEWS_SQL.format(quantiles=DEFAULT_QUANTILES))
+
+
+def station_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_series.station_daily_series(_weather(spark, folder))
+
+
 # Weather quality --------------------------------------------------------------------------------
 
 def station_completeness_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,6 +223,18 @@ def aborted_runs(spark: SparkSession, folder: str) -> DataFrame:
     return V.aborted_runs(A.attempt_table(raw, by_run=True), _run_stations(raw))
 
 
+def declared_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return declared.declared_sensor_readings(_raw(spark, folder))
+
+
+def collector_settings_report(spark: SparkSession, folder: str) -> DataFrame:
+    return run_audit.collector_settings_report(A.attempt_table(_raw(spark, folder), by_run=True))
+
+
+def audit_run_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return run_audit.audit_run_logs(A.attempt_table(_raw(spark, folder), by_run=True))
+
+
 def ingest_raw_reads(spark: SparkSession, folder: str) -> DataFrame:
     out, quarantine = work_dir(spark, "raw_reads_table"), work_dir(spark, "raw_reads_quarantine")
     table = ST.ingest_raw_reads(spark, table_path(folder, "raw_reads"), out, quarantine)
@@ -295,10 +321,30 @@ def update_weather_store(spark: SparkSession, folder: str) -> DataFrame:
                                    _weather(spark, folder), work_dir(spark, "weather_store"), work_dir(spark, "store_quarantine"))
 
 
+def _arrival_bounds(raw: DataFrame, batches: int) -> list[datetime]:
+    """Arrival times that split the log into ``batches`` of about equal size."""
+    shares = [n / batches for n in range(1, batches)]
+    found = raw.agg(F.percentile_approx(F.unix_micros("received_at"), shares)).first()[0]
+    return [datetime.fromtimestamp(t / 1_000_000, timezone.utc) for t in sorted(set(found or []))]
+
+
 def merge_clean_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the log in half-year arrival batches into a run-keyed table."""
-    bounds = [f"{y}-{m:02d}-01T00:00:00Z" for y in (2024, 2025) for m in (1, 7)] + ["2026-01-01T00:00:00Z"]
-    return ST.merge_clean_runs(spark, _raw(spark, folder), work_dir(spark, "merged_runs"), bounds)
+    """Merge the log batch by batch, as it arrived, into a table with one row per run."""
+    raw = _raw(spark, folder)
+    return merged_runs.merge_batches(spark, raw, work_dir(spark, "merged_runs"), _arrival_bounds(raw, 4))
+
+
+def compact_merged_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, with the merged parts rewritten into one table by date after every second batch."""
+    raw, store = _raw(spark, folder), work_dir(spark, "compacted_runs")
+    return merged_runs.merge_batches(spark, raw, store, _arrival_bounds(raw, 4),
+                                     lambda number: merged_runs.compact_runs(spark, store) if number % 2 else None)
+
+
+def backfill_corrected_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that corrected readers add, remove or change; all corrected runs are written as a table by date."""
+    return backfill.backfill_corrected_runs(spark, _raw(spark, folder), work_dir(spark, "corrected_runs"),
+                                            work_dir(spark, "corrected_runs_quarantine"))
 
 
 # Approximate summaries --------------------------------------------------------------------------
