@@ -31,6 +31,8 @@ from weatherloom.session import cut_lineage
 
 #: Rows of one block of the product, and columns that are multiplied at a time.
 BLOCK_ROWS, BLOCK_COLUMNS = 128, 4096
+#: N-grams that a task holds before it sends them.
+TASK_GRAMS = 4_000_000
 
 
 def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,53 +80,96 @@ def ngram_sets(docs: DataFrame, text: str, words: int) -> DataFrame:
     return docs.mapInArrow(describe, schema)
 
 
+def _pieces(table: pa.Table) -> dict[str, np.ndarray]:
+    """The sets packed in the rows of ``table``: the position of each one's key among the distinct keys, its size, and the n-grams in a row."""
+    def whole(column: str, kind: str) -> np.ndarray:
+        return np.frombuffer(b"".join(x.as_buffer() for chunk in table[column].chunks for x in chunk), dtype=kind)
+
+    keys = pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(whole("keys", "V16")), [None, pa.py_buffer(whole("keys", "u1"))])
+    known = keys.dictionary_encode()
+    out = {"known": known.dictionary, "codes": known.indices.to_numpy(), "n": whole("n", "<i4"), "grams": whole("grams", "<u8")}
+    out["owner"] = np.repeat(np.arange(len(keys)), whole("sizes", "<i4"))
+    return out | ({"holders": whole("holders", "<i4")} if "holders" in table.schema.names else {})
+
+
+def _packed(part: np.ndarray, owner: np.ndarray, keys: np.ndarray, n: np.ndarray, values: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each value of ``part``, with the sets that have n-grams there; ``owner`` is the set of each n-gram."""
+    order = np.lexsort((owner, part))
+    part, owner = part[order], owner[order]
+    first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])) if len(part) else np.zeros(0, dtype=np.int64)
+    sets, sizes = owner[first], np.diff(np.append(first, len(part))).astype("<i4")
+    edges = np.append(np.flatnonzero(np.concatenate([[True], np.diff(part[first]) != 0])), len(first)) if len(first) else np.zeros(1, dtype=np.int64)
+    spans = list(zip(edges.tolist(), edges[1:].tolist()))
+    ends = np.append(first, len(part))
+    columns = {"part": pa.array(part[first[edges[:-1]]].astype(np.int32))}
+    for name, data in (("keys", keys[sets]), ("n", n[sets].astype("<i4")), ("sizes", sizes)):
+        columns[name] = pa.array([data[a:b].tobytes() for a, b in spans], type=pa.binary())
+    for name, data in values.items():
+        data = data[order]
+        columns[name] = pa.array([data[ends[a]:ends[b]].tobytes() for a, b in spans], type=pa.binary())
+    return pa.table(columns)
+
+
 def _columns(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
-    """The matrix cut into ``parts`` ranges of columns: one row for each set and range it has n-grams in.
+    """The matrix cut into ``parts`` ranges of columns: for each task and range, the n-grams of all its sets in one row.
 
     A task writes equal sets once, so thousands of exact copies send little more than one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = set()
+        written, waiting, held = set(), [], 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            grams, sizes, keys = (np.concatenate(x) for x in zip(*waiting))
+            part = ((grams >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
+            yield from _packed(part, np.repeat(np.arange(len(sizes)), sizes), keys, sizes, {"grams": grams}).to_batches()
+
         for batch in slices(batches, text):
             grams, starts = _sets(batch.column(text), words)
-            keys = _keys(grams, starts)
+            keys = _keys(grams, starts).to_pylist()
             fresh = np.zeros(len(keys), dtype=bool)
-            for i, key in enumerate(keys.to_pylist()):
+            for i, key in enumerate(keys):
                 fresh[i] = key is not None and key not in written
                 written.add(key)
             sizes = np.diff(starts)
-            grams, sizes, keys = grams[np.repeat(fresh, sizes)], sizes[fresh], keys.filter(pa.array(fresh))
-            starts = np.concatenate([[0], np.cumsum(sizes)])
-            part = ((grams >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
-            owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-            first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])) \
-                if len(grams) else np.zeros(0, dtype=np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(grams)).astype(np.int32)),
-                                             pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[first]), keys.take(pa.array(owner[first])),
-                 pa.array(sizes[owner[first]]), lists], names=["part", "set_key", "n", "grams"])
-
-    return docs.select(text).mapInArrow(cut, "part int, set_key binary, n long, grams array<long>")
-
-
-def _shared(table: pa.Table) -> pa.Table:
-    """Of one range of columns, what at least two different sets have, with the number of sets that have it."""
-    table = table.combine_chunks()
-    keys = table["set_key"].combine_chunks().dictionary_encode().indices.to_numpy()
-    table = table.take(pa.array(np.unique(keys, return_index=True)[1]))  # equal sets count once
-    lists = table["grams"].combine_chunks()
-    grams, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            waiting.append((grams[np.repeat(fresh, sizes)], sizes[fresh],
+                            np.frombuffer(b"".join(k for k, f in zip(keys, fresh) if f), dtype="V16")))
+            held += len(waiting[-1][0])
+            if held >= TASK_GRAMS:
+                yield from packed()
+                waiting, held = [], 0
+        if waiting:
+            yield from packed()
+
+    return docs.select(text).mapInArrow(cut, "part int, keys binary, n binary, sizes binary, grams binary")
+
+
+def _shared(table: pa.Table, parts: int) -> pa.Table:
+    """Of one range of columns, what at least two different sets have, with the number of sets that have it; dealt out by set."""
+    sets = _pieces(table)
+    once = np.zeros(len(sets["codes"]), dtype=bool)
+    once[np.unique(sets["codes"], return_index=True)[1]] = True  # equal sets count once
+    keep = once[sets["owner"]]
+    grams, owner = sets["grams"][keep], sets["owner"][keep]
     _, place, counts = np.unique(grams, return_inverse=True, return_counts=True)
-    holders = counts[place]
+    holders = counts[place].astype("<i4")
     keep = holders > 1
-    grams, owner, holders = grams[keep], owner[keep], holders[keep]
-    rows, first = np.unique(owner, return_index=True)
-    offsets = pa.array(np.append(first, len(grams)).astype(np.int32))
-    rows = pa.array(rows)
-    return pa.table({"set_key": table["set_key"].take(rows), "n": table["n"].take(rows),
-                     "grams": pa.ListArray.from_arrays(offsets, pa.array(grams)),
-                     "holders": pa.ListArray.from_arrays(offsets, pa.array(holders))})
+    keys = np.frombuffer(sets["known"].buffers()[1], dtype="V16")[:len(sets["known"])][sets["codes"]]
+    part = np.ascontiguousarray(keys).view("<u8")[::2] % np.uint64(parts)
+    return _packed(part[owner[keep]].astype(np.int32), owner[keep], keys, sets["n"], {"grams": grams[keep], "holders": holders[keep]})
+
+
+def _gathered(table: pa.Table, percent: int) -> pa.Table:
+    """One row for each set that shares as many n-grams as its size demands of any partner, with all that it shares."""
+    sets = _pieces(table)
+    codes, (known, first) = sets["codes"][sets["owner"]], np.unique(sets["codes"], return_index=True)
+    n = sets["n"][first].astype(np.int64)
+    enough = np.bincount(codes, minlength=len(known)) >= -(-n * percent // 100)
+    order = np.argsort(codes, kind="stable")
+    order = order[enough[codes[order]]]
+    offsets = pa.array(np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(known))[enough])]).astype(np.int32))
+    return pa.table({"set_key": sets["known"].cast(pa.binary()).filter(pa.array(enough)), "n": pa.array(n[enough]),
+                     "grams": pa.ListArray.from_arrays(offsets, pa.array(sets["grams"][order].view(np.int64))),
+                     "holders": pa.ListArray.from_arrays(offsets, pa.array(sets["holders"][order].astype(np.int64)))})
 
 
 def _product(table: pa.Table, percent: int) -> pa.Table:
@@ -163,12 +208,11 @@ def links(docs: DataFrame, text: str = "text", words: int = 5, percent: int = 80
     """Pairs ``one, other`` of set keys that connect all sets with a Jaccard similarity of ``percent`` or more."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = F.expr(f"(n * {percent} + 99) div 100")
+    packed = "part int, keys binary, n binary, sizes binary, grams binary"
     shared = _columns(docs, text, words, parts).groupBy("part").applyInArrow(
-        _shared, "set_key binary, n long, grams array<long>, holders array<long>")
-    rows = cut_lineage(shared.groupBy("set_key").agg(
-        F.first("n").alias("n"), F.collect_list(F.struct("grams", "holders")).alias("found"))
-        .select("set_key", "n", F.flatten("found.grams").alias("grams"), F.flatten("found.holders").alias("holders"))
-        .where(F.size("grams") >= needed))
+        lambda table: _shared(table, parts), f"{packed}, holders binary")
+    rows = cut_lineage(shared.groupBy("part").applyInArrow(
+        lambda table: _gathered(table, percent), "set_key binary, n long, grams array<long>, holders array<long>"))
     # A partner has one of the n - needed + 1 rarest n-grams; those that nobody shares are the rarest.
     rarest = rows.select("set_key", F.explode(F.slice(
         F.array_sort(F.arrays_zip("holders", "grams")), F.lit(1),

@@ -128,7 +128,7 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return out, whole
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in parts of about ``most`` bytes of text; a longer text comes alone."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(column))[1])
