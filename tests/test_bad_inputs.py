@@ -32,9 +32,8 @@ def test_number_before_a_unicode_line_end_is_no_number(spark):
 
 
 def test_huge_and_deep_json_payloads(spark):
-    parsed, values = BMP180.payload.read(F.col("p"))
     payloads = ['{"temp": ' + "9" * 400 + ', "pressure": 1000}', "[" * 100_000, '{"temp": 21}']
-    rows = spark.createDataFrame([(p,) for p in payloads], "p string").coalesce(1).select(parsed.alias("parsed"), values["temperature"].alias("temperature")).collect()
+    rows = spark.createDataFrame([(p,) for p in payloads], "p string").coalesce(1).select(BMP180.payload.read(F.col("p")).alias("v")).select("v.*").collect()
     assert [r.parsed for r in rows] == [True, False, True]
     assert rows[0].temperature == float("inf") and rows[2].temperature == 21.0
 

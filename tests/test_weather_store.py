@@ -48,5 +48,6 @@ def test_update_weather_store(spark, odd_dir, tmp_path, first):
     refused = spark.read.parquet(places[1]).toPandas()
     assert (refused["source"] == "post").sum() == len(parsed) - len(accepted)
     assert refused["reason"].notna().all() and not refused.duplicated(["source", "record_id"]).any()
-    days = S.weather_daily(stored).toPandas()["day"]
-    assert set(days.dt.date) == set(got["created_at"].dt.date)
+    for name, summary in (("weather_daily", S.weather_daily), ("weather_hourly", S.weather_hourly)):
+        assert_same(spark.table(name).toPandas(), summary(stored).toPandas())
+    assert set(spark.table("weather_daily").toPandas()["day"].dt.date) == set(got["created_at"].dt.date)

@@ -7,7 +7,7 @@ sensor model takes one ``Sensor`` in the list that the readers are given.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -46,58 +46,62 @@ def canonical_sensor(c: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """True if ``text`` is one JSON value by RFC 8259 with nothing after it, and that value isn't null.
+    """True if ``text`` is one JSON value by RFC 8259 with nothing after it, and that value isn't null."""
+    return F.coalesce((F.size(_as_element(text, "string")) == 1) & _ends(text), F.lit(False))
 
-    The reader ignores what follows a value.  So ``text`` is read twice, as the
-    only element of an array and as a field of an object: no text that goes on
-    after its first value fits into both.
+
+def _as_element(text: Column, kind: str) -> Column:
+    """``text`` read as the elements of an array.
+
+    The reader ignores what follows a value.  Here that is what follows the closing
+    bracket, so it can only be missed in a text with a bracket of its own.
     """
-    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS)
-    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", JSON_OPTIONS)
-    return F.coalesce((F.size(element) == 1) & field["value"].isNotNull(), F.lit(False))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", JSON_OPTIONS)
+
 
+def _ends(text: Column) -> Column:
+    """For a text that is an array's only element: whether nothing follows its first value, which isn't null.
+
+    As a field of an object, a value may be followed by a brace but not by a bracket.
+    """
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", JSON_OPTIONS)["value"]
+    return F.when(_is_object(text) & ~text.contains("]"), True).otherwise(field.isNotNull())
 
-def json_field(text: Column, name: str, kind: str) -> Column:
-    """Field ``name`` of a JSON object as ``kind``; null if it is of another kind or ``text`` is no object."""
-    value = F.from_json(text, f"`{name}` {kind}", JSON_OPTIONS)[name]
-    return F.when(F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), value)
 
+def _is_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
 
-def ds1820_parse(payload: Column, signed: bool = False) -> tuple[Column, Column]:
-    """(parsed, temperature) from DS1820 output."""
-    parsed, values = TextFormat(DS1820_SIGNED_PATTERN if signed else DS1820_PATTERN, {"temperature": 1}, 1000).read(payload)
-    return parsed, values["temperature"]
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once for each row however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def am2302_parse(payload: Column, signed: bool = False) -> tuple[Column, Column, Column]:
-    """(parsed, humidity, temperature) from AM2302 output; a minus before the temperature counts only if ``signed``."""
-    parsed, values = AM2302.payload.read(payload)
-    humidity, temperature = values["humidity"], values["temperature"]
-    if signed:
-        below_zero = F.regexp_extract(payload, AM2302_BETWEEN_PATTERN, 1).rlike(r"[\s=]-\z")
-        temperature = F.when(below_zero, -temperature).otherwise(temperature)
-    return parsed, humidity, temperature
+
+def reading(parsed: Column, values: Mapping[str, Column]) -> Column:
+    """A struct of ``parsed`` (never null) and all three measures as doubles; those not in ``values`` are null."""
+    none = F.lit(None).cast("double")
+    return F.struct(F.coalesce(parsed, F.lit(False)).alias("parsed"), *(values.get(m, none).alias(m) for m in MEASURES))
 
 
 class Format(Protocol):
     """How a sensor writes its measures."""
 
-    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
-        """Whether the payload can be read (never null), and each measure as a double."""
+    def read(self, payload: Column) -> Column:
+        """What ``reading`` gives for a payload."""
 
 
 @dataclass(frozen=True)
 class TextFormat:
-    """Text that holds ``pattern``; each measure is one of its groups, divided by ``divisor``."""
+    """Text that holds ``pattern``; each measure is one of its groups, never an empty one, divided by ``divisor``."""
 
     pattern: str
     groups: Mapping[str, int]
     divisor: int = 1
 
-    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
-        parsed = F.coalesce(payload.rlike(self.pattern), F.lit(False))
-        return parsed, {measure: F.when(parsed, F.regexp_extract(payload, self.pattern, group).cast("double") / self.divisor)
-                        for measure, group in self.groups.items()}
+    def read(self, payload: Column) -> Column:
+        texts = F.array(*(F.regexp_extract(payload, self.pattern, group) for group in self.groups.values()))
+        return once(texts, lambda found: reading(found[0] != "", {
+            measure: F.when(found[i] != "", found[i].cast("double") / self.divisor) for i, measure in enumerate(self.groups)}))
 
 
 @dataclass(frozen=True)
@@ -107,11 +111,10 @@ class LineFormat:
     first: str
     last: str
 
-    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
+    def read(self, payload: Column) -> Column:
         lines = F.transform(F.split(payload, "\n"), lambda line: F.regexp_extract_all(line, F.lit(NUMBER_PATTERN), F.lit(0)))
-        numbers = F.get(F.filter(lines, lambda found: F.size(found) >= 2), F.lit(0))
-        return numbers.isNotNull(), {self.first: F.get(numbers, F.lit(0)).cast("double"),
-                                     self.last: F.element_at(numbers, -1).cast("double")}
+        return once(F.get(F.filter(lines, lambda found: F.size(found) >= 2), F.lit(0)), lambda numbers: reading(
+            numbers.isNotNull(), {self.first: numbers[0].cast("double"), self.last: F.element_at(numbers, -1).cast("double")}))
 
 
 @dataclass(frozen=True)
@@ -124,14 +127,20 @@ class JsonFormat:
     fields: Mapping[str, str]
     mixed_units: bool = False
 
-    def read(self, payload: Column) -> tuple[Column, dict[str, Column]]:
-        parsed = is_json(payload)
-        values = {measure: F.when(parsed, json_field(payload, field, "double"))
-                  for measure, field in self.fields.items()}
-        if self.mixed_units:
-            pressure = values["pressure"]
-            values["pressure"] = F.when((pressure > 80_000) & (pressure < 120_000), pressure / 100).otherwise(pressure)
-        return parsed, values
+    def read(self, payload: Column) -> Column:
+        kind = ", ".join(f"`{field}`: double" for field in self.fields.values())
+
+        def values(objects: Column) -> Column:
+            measures = {measure: objects[0][field] for measure, field in self.fields.items()}
+            if self.mixed_units:
+                pressure = measures["pressure"]
+                measures["pressure"] = F.when((pressure > 80_000) & (pressure < 120_000), pressure / 100).otherwise(pressure)
+            return reading(F.lit(True), measures)
+
+        objects = _as_element(payload, f"struct<{kind}>")
+        return F.when(_is_object(payload), once(objects, lambda found: F.when(
+            (F.size(found) == 1) & _ends(payload), values(found)).otherwise(reading(F.lit(False), {})))
+        ).otherwise(reading(is_json(payload), {}))
 
 
 @dataclass(frozen=True)
@@ -147,11 +156,13 @@ AM2302 = Sensor("AM2302", TextFormat(AM2302_PATTERN, {"humidity": 1, "temperatur
 BMP180 = Sensor("BMP180", JsonFormat({"temperature": "temp", "pressure": "pressure"}))
 SHT31 = Sensor("SHT31", TextFormat(SHT31_PATTERN, {"temperature": 1, "humidity": 2}))
 
+SIGNED_DS1820 = Sensor("DS1820", TextFormat(DS1820_SIGNED_PATTERN, {"temperature": 1}, 1000))
+
 COLLECTOR_SENSORS = (DS1820, AM2302, BMP180)
 """The sensors of the collector, in its order and as it reads them."""
 
 CORRECTED_SENSORS = (
-    Sensor("DS1820", TextFormat(DS1820_SIGNED_PATTERN, {"temperature": 1}, 1000)),
+    SIGNED_DS1820,
     Sensor("AM2302", LineFormat("humidity", "temperature")),
     Sensor("BMP180", JsonFormat({"temperature": "temp", "pressure": "pressure"}, mixed_units=True)),
 )
@@ -160,5 +171,6 @@ CORRECTED_SENSORS = (
 
 def response_outcome(response: Column) -> Column:
     """Class of an endpoint response body: transport_failed, undecodable, api_error or ok."""
+    error = F.from_json(response, "error string", JSON_OPTIONS)["error"]
     return (F.when(response.isNull(), "transport_failed").when(~is_json(response), "undecodable")
-            .when(json_field(response, "error", "string").isNotNull(), "api_error").otherwise("ok"))
+            .when(_is_object(response) & error.isNotNull(), "api_error").otherwise("ok"))

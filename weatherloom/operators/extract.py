@@ -12,29 +12,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.functions.payloads import (BMP180, COLLECTOR_SENSORS, MEASURES, Sensor, am2302_parse, canonical_sensor,
-                                            ds1820_parse)
+from weatherloom.functions.payloads import (AM2302, AM2302_BETWEEN_PATTERN, BMP180, COLLECTOR_SENSORS, DS1820, MEASURES,
+                                            SIGNED_DS1820, Sensor, canonical_sensor)
 
 KEY_COLUMNS = ["run_id", "sensor", "call_seq", "attempt", "read_at"]
 
 
-def _of_sensor(raw_reads: DataFrame, name: str) -> DataFrame:
-    return raw_reads.withColumn("sensor", canonical_sensor(F.col("sensor"))).where(F.col("sensor") == name)
+def _of_sensor(raw_reads: DataFrame, sensor: Sensor) -> DataFrame:
+    """The attempts of one sensor, with what its format reads as struct ``reading``."""
+    return raw_reads.withColumn("sensor", canonical_sensor(F.col("sensor"))).where(F.col("sensor") == sensor.name) \
+        .withColumn("reading", sensor.payload.read(F.col("payload")))
 
 
 def extract_ds1820(raw_reads: DataFrame, signed: bool = False) -> DataFrame:
     """DS1820 attempts: CRC ``YES`` then trailing ``t=`` digits divided by 1000."""
-    df = _of_sensor(raw_reads, "DS1820")
-    parsed, temperature = ds1820_parse(F.col("payload"), signed)
-    return df.select(*KEY_COLUMNS, parsed.alias("parsed"), temperature.alias("temperature"))
+    return _of_sensor(raw_reads, SIGNED_DS1820 if signed else DS1820).select(*KEY_COLUMNS, "reading.parsed", "reading.temperature")
 
 
 def extract_am2302(raw_reads: DataFrame, signed: bool = False) -> DataFrame:
     """AM2302 attempts: humidity then temperature from two ``dd.dd`` groups on one line; below zero only if ``signed``."""
-    df = _of_sensor(raw_reads, "AM2302")
-    parsed, humidity, temperature = am2302_parse(F.col("payload"), signed)
-    return df.select(*KEY_COLUMNS, parsed.alias("parsed"), humidity.alias("humidity"),
-                     temperature.alias("temperature"))
+    temperature = F.col("reading.temperature")
+    if signed:
+        below_zero = F.regexp_extract("payload", AM2302_BETWEEN_PATTERN, 1).rlike(r"[\s=]-\z")
+        temperature = F.when(below_zero, -temperature).otherwise(temperature)
+    return _of_sensor(raw_reads, AM2302).select(*KEY_COLUMNS, "reading.parsed", "reading.humidity", temperature.alias("temperature"))
 
 
 #: What a written pressure is divided by to give hPa.
@@ -43,26 +44,22 @@ PRESSURE_UNITS = {"hPa": 1, "Pa": 100}
 
 def extract_bmp180(raw_reads: DataFrame, unit: str = "hPa") -> DataFrame:
     """BMP180 attempts: strict JSON; numbers under ``temp`` and ``pressure``, the latter written in ``unit``, given in hPa."""
-    parsed, values = BMP180.payload.read(F.col("payload"))
-    return _of_sensor(raw_reads, "BMP180").select(
-        *KEY_COLUMNS, parsed.alias("parsed"), values["temperature"].alias("temperature"),
-        (values["pressure"] / PRESSURE_UNITS[unit]).alias("pressure"))
+    return _of_sensor(raw_reads, BMP180).select(
+        *KEY_COLUMNS, "reading.parsed", "reading.temperature", (F.col("reading.pressure") / PRESSURE_UNITS[unit]).alias("pressure"))
 
 
 def with_readings(raw_reads: DataFrame, canonical: str = "_canon", sensors: Sequence[Sensor] = COLLECTOR_SENSORS) -> DataFrame:
     """Add parsed, temperature, humidity and pressure, choosing the format by canonical sensor.
 
-    Expects the canonical sensor name in column ``canonical``.  A single
-    projection: each format reads only its own sensor's rows, and fields a
-    sensor does not measure are null.  All four are null for a sensor that
-    ``sensors`` doesn't list.
+    Expects the canonical sensor name in column ``canonical``.  Each format reads
+    only its own sensor's rows, and fields a sensor does not measure are null.
+    All four are null for a sensor that ``sensors`` doesn't list.
     """
-    chosen = {name: F.lit(None).cast("boolean" if name == "parsed" else "double") for name in ("parsed", *MEASURES)}
+    chosen = F.lit(None)
     for sensor in sensors:
-        parsed, values = sensor.payload.read(F.col("payload"))
-        for name, value in {"parsed": parsed, **values}.items():
-            chosen[name] = F.when(F.col(canonical) == sensor.name, value).otherwise(chosen[name])
-    return raw_reads.withColumns(chosen)
+        chosen = F.when(F.col(canonical) == sensor.name, sensor.payload.read(F.col("payload"))).otherwise(chosen)
+    return raw_reads.withColumn("_reading", chosen).withColumns(
+        {name: F.col(f"_reading.{name}") for name in ("parsed", *MEASURES)}).drop("_reading")
 
 
 def normalize_reads(raw_reads: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Idempotent table-writing jobs over plain Parquet folders.
 
-* ``ingest_raw_reads`` rebuilds the typed attempt table from shipped log files.
 * ``append_weather`` and ``ingest_submissions`` append new rows to a stored
   table with ids after its largest id.  The appended table keeps the natural
   key (``run_id`` or ``submission_id``), which is both the record of what was
@@ -18,10 +17,8 @@ from pyspark.sql import functions as F
 
 from weatherloom import schemas
 from weatherloom.functions.timecols import utc_date
-from weatherloom.operators.attempts import attempt_table, quarantine_raw_reads
 from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import assign_defaults, enforce_schema, parse_submissions
-from weatherloom.sources.tables import check_schema
 
 WEATHER_COLUMNS = schemas.WEATHER.fieldNames()
 
@@ -36,23 +33,6 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def ingest_raw_reads(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
-    """Load shipped attempt logs into a deduplicated, typed table partitioned by ``read_date``.
-
-    Files are read with the declared schema after a footer check, so a file
-    of another layout fails the job while bad values never do.  Unusable rows
-    go to ``quarantine`` with a reason.  Both tables are rewritten as a whole,
-    so a rerun (or a rerun after a stop) leaves the same rows.
-    """
-    check_schema(spark, source, schemas.RAW_READS)
-    raw = spark.read.schema(schemas.RAW_READS).parquet(source)
-    rows = attempt_table(raw).withColumn("read_date", utc_date("read_at"))
-    (rows.repartitionByRange("read_at").sortWithinPartitions("read_date", "read_at")
-     .write.mode("overwrite").partitionBy("read_date").parquet(table))
-    quarantine_raw_reads(raw).write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(table)
-
-
 def _next_load(existing: DataFrame | None) -> int:
     if existing is None:
         return 1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherloom import schemas
+from weatherloom.operators import sql_names
 from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import enforce_schema, parse_submissions
 from weatherloom.plans.cleaning import run_stages, split_clean, write_time_partitioned
@@ -51,7 +52,8 @@ def update_weather_store(spark: SparkSession, raw_reads: DataFrame, submissions:
     stored one by ``created_at``, runs before posts, then by run or submission id.  A
     rerun adds nothing.  Rejected posts (``content`` is their body) and runs that
     don't fit the stored types (their values as JSON) go to ``quarantine``, once each.
-    The daily and hourly summaries take the returned table like any other.
+    In the end the SQL names of ``operators.sql_names`` read this store, so the daily and
+    hourly summaries cover all of it, and the rows of later loads too.
     """
     no_id = F.lit(None).cast("long")
     if read_store(spark, store) is None:
@@ -72,4 +74,5 @@ def update_weather_store(spark: SparkSession, raw_reads: DataFrame, submissions:
     order = [F.col("created_at"), F.isnull("run_id"), F.coalesce("run_id", "submission_id")]
     last = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0))
     _add(spark, running_count(new, [], "created_at", order).withColumn("id", last + F.col("n")), store)
+    sql_names.register(spark, f"(SELECT * FROM {sql_names.files(f'{store}/rows')} LEFT SEMI JOIN {sql_names.files(f'{store}/loads')} USING (load))")
     return read_store(spark, store).select(*STORED.fieldNames())

@@ -27,7 +27,7 @@ from weatherloom.operators import resolve as V
 from weatherloom.operators import submissions as U
 from weatherloom.operators import summaries as S
 from weatherloom.operators import validate as F2
-from weatherloom.plans import backfill, merged_runs
+from weatherloom.plans import attempt_store, backfill, merged_runs
 from weatherloom.plans import cleaning as C
 from weatherloom.plans import storage as ST
 from weatherloom.plans import weather_store as WS
@@ -236,9 +236,17 @@ def audit_run_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw_reads(spark: SparkSession, folder: str) -> DataFrame:
-    out, quarantine = work_dir(spark, "raw_reads_table"), work_dir(spark, "raw_reads_quarantine")
-    table = ST.ingest_raw_reads(spark, table_path(folder, "raw_reads"), out, quarantine)
-    return table.select(*[c for c in table.columns])
+    """The typed attempt table, loaded from the log's files by read date; unusable rows go to a quarantine."""
+    return attempt_store.ingest_raw_reads(spark, table_path(folder, "raw_reads"), work_dir(spark, "attempts"))
+
+
+def load_attempt_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's arrivals brought, after loading the older half of the log and then all of it."""
+    raw, store = _raw(spark, folder), work_dir(spark, "attempt_batches")
+    for bound in _arrival_bounds(raw, 2):
+        midnight = bound.replace(hour=0, minute=0, second=0, microsecond=0)
+        attempt_store.load_attempt_batches(spark, raw.where(F.col("received_at") < F.lit(midnight)), store)
+    return attempt_store.load_attempt_batches(spark, raw, store)
 
 
 # Run reports ------------------------------------------------------------------------------------

@@ -19,9 +19,9 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def check_schema(spark: SparkSession, path: str, expected: T.StructType) -> None:
-    """Fail when any of the files at ``path`` lacks a declared column or stores it with another type."""
-    for file in spark.read.parquet(path).inputFiles():
+def check_schema(spark: SparkSession, path: str | list[str], expected: T.StructType) -> None:
+    """Fail when any of the files at ``path``, or of a list of files, lacks a declared column or stores it with another type."""
+    for file in spark.read.parquet(path).inputFiles() if isinstance(path, str) else path:
         found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
         for field in expected.fields:
             if field.name not in found:
