@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.llm.components import connected_components
-from weatherloom.llm.words import mixed, slices, windows, word_hashes
+from weatherloom.llm.words import mixed, release_memory, slices, windows, word_hashes
 from weatherloom.session import cut_lineage
 
 #: Rows of one block of the product, and columns that are multiplied at a time.
 BLOCK_ROWS, BLOCK_COLUMNS = 128, 4096
 #: N-grams that a task holds before it sends them.
-TASK_GRAMS = 4_000_000
+TASK_GRAMS = 2_000_000
 
 
 def _sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +122,8 @@ def _columns(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
             grams, sizes, keys = (np.concatenate(x) for x in zip(*waiting))
             part = ((grams >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
             yield from _packed(part, np.repeat(np.arange(len(sizes)), sizes), keys, sizes, {"grams": grams}).to_batches()
+            del grams, sizes, keys, part
+            release_memory()
 
         for batch in slices(batches, text):
             grams, starts = _sets(batch.column(text), words)
@@ -145,6 +147,7 @@ def _columns(docs: DataFrame, text: str, words: int, parts: int) -> DataFrame:
 
 def _shared(table: pa.Table, parts: int) -> pa.Table:
     """Of one range of columns, what at least two different sets have, with the number of sets that have it; dealt out by set."""
+    release_memory()
     sets = _pieces(table)
     once = np.zeros(len(sets["codes"]), dtype=bool)
     once[np.unique(sets["codes"], return_index=True)[1]] = True  # equal sets count once
@@ -160,6 +163,7 @@ def _shared(table: pa.Table, parts: int) -> pa.Table:
 
 def _gathered(table: pa.Table, percent: int) -> pa.Table:
     """One row for each set that shares as many n-grams as its size demands of any partner, with all that it shares."""
+    release_memory()
     sets = _pieces(table)
     codes, (known, first) = sets["codes"][sets["owner"]], np.unique(sets["codes"], return_index=True)
     n = sets["n"][first].astype(np.int64)

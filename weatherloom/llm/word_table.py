@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weatherloom.llm.tokenizer import BLANK, WordEncoder, definition, id_bytes, lists, load, spread
-from weatherloom.llm.words import distinct_words, slices, text_bytes
+from weatherloom.llm.words import distinct_words, release_memory, slices, text_bytes
 
 #: Bytes of text in a block, and tokens decoded at a time.
 BLOCK_BYTES, DECODED_TOKENS = 8 << 20, 2 << 20
@@ -100,6 +100,8 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str
         for value in table["words"]:
             found, sizes = encoder.words(_unpack(value)["words"].combine_chunks().to_numpy(zero_copy_only=False).tolist())
             out.append(_pack(ids=lists(found.astype(np.min_scalar_type(int(found.max(initial=0)))), sizes)))
+        del encoder
+        release_memory()
         return pa.table({"part": table["part"], "block": table["block"], "ids": pa.array(out, type=pa.binary())})
 
     def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
@@ -121,7 +123,7 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str
                 own = counts[lo:lo + 1000]
                 part = spread(found, sizes, codes[ends[lo] - own[0]:ends[lo + len(own) - 1]], own)
                 out.append(rows.slice(lo, 1000).append_column(ids, pa.chunked_array([id_bytes(*part)])))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_tables(out) if out else to_arrow_schema(schema).empty_table()
 
     encoded = _block_words(docs, text, parts).groupBy("part").applyInArrow(encode_part, "part int, block binary, ids binary")
@@ -153,5 +155,7 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "decoded", tokenize
                                                       pieces.take(pa.array(own)))
                 texts = pc.binary_join(found, pa.scalar(" ", type=pa.large_string()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.string())], names=[*rows.schema.names, text])
+                del own, found, texts
+                release_memory()
 
     return encoded.mapInArrow(join, schema)

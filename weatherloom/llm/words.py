@@ -6,6 +6,7 @@ depends on its bytes only, so equal words match across tasks and machines.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,6 +129,14 @@ def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return out, whole
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; else each idle Python worker keeps the room of its largest task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in parts of about ``most`` bytes of text; a longer text comes alone."""
     for batch in batches:
@@ -136,4 +145,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20)
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
         for a, b in zip(edges, edges[1:]):
             yield batch.slice(a, b - a)
-            pa.default_memory_pool().release_unused()  # else a worker keeps the room of its largest part
+            release_memory()
