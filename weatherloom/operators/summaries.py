@@ -14,8 +14,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.functions.stats import SUMMARY_MEASURES, mean, six_stats
-from weatherloom.functions.timecols import local_date, utc_date, utc_day_start, utc_hour, utc_month
+from weatherloom.functions.stats import SUMMARY_MEASURES, six_stats
+from weatherloom.functions.timecols import local_date, utc_date, utc_day_start, utc_hour
 from weatherloom.operators.sequence import even_chunk_seconds, running_count
 
 WEATHER_DAILY_SQL = """
