@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from weatherloom import queries
 from weatherloom.operators import summaries as S
 from weatherloom.plans import cleaning as C
 from weatherloom.sources.tables import read_table
@@ -56,3 +59,10 @@ def test_daily_summary_reads_only_its_columns(spark, small_dir):
     columns = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     names = {column.split("#")[0] for column in columns.split(",")}
     assert names == {"ds1820_temp", "am2302_humidity", "bmp180_pressure", "created_at"}
+
+
+@pytest.mark.parametrize("name", ["extract_bmp180", "normalize_reads", "quarantine_raw_reads", "run_consensus", "failure_report",
+                                  "aborted_runs", "delivery_outcomes", "declared_sensor_readings", "audit_run_logs"])
+def test_collector_plans_start_no_python(spark, small_dir, name):
+    plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().toString()
+    assert "FileScan" in plan and not any(node in plan for node in ("Python", "Arrow", "Pandas"))
