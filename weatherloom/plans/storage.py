@@ -23,10 +23,13 @@ from weatherloom.operators.submissions import assign_defaults, enforce_schema, p
 WEATHER_COLUMNS = schemas.WEATHER.fieldNames()
 
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def try_read(spark: SparkSession, path: str, table: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet.
+
+    If ``path`` names only some folders of a partitioned table, ``table`` is the table's own folder.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("basePath", table or path).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

@@ -8,10 +8,9 @@ with ``availableNow`` and returns when everything landed so far is processed;
 ``start`` runs it on a processing-time trigger (ten minutes by default, the
 collector's cadence).
 
-Attempt history is kept in an attempt store partitioned by the UTC date of
-``received_at``.  A run's rows share one arrival time, so its earlier rows
-(and the originals of repeated rows) are found by reading only the arrival
-dates of the current batch.
+Attempt history is kept by hour of arrival.  A run's rows share one arrival
+time, so its earlier rows (and the originals of repeated rows) are found by
+reading only the hours in which the rows of the current batch arrived.
 """
 
 from __future__ import annotations
@@ -30,10 +29,12 @@ from weatherloom.operators.deliveries import delivery_outcomes
 from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import enforce_schema, parse_submissions
 from weatherloom.plans.cleaning import CLEAN_COLUMNS, run_stages, split_clean
-from weatherloom.streaming.store import BatchStore
+from weatherloom.streaming.store import ArrivalStore, BatchStore
 from weatherloom.session import cut_lineage
 
 COLLECTOR_TRIGGER = "10 minutes"
+#: Ids set aside for each micro-batch, so that none has to look up the last id of those before.
+IDS_PER_BATCH = 2 ** 32
 
 
 @dataclass
@@ -48,6 +49,9 @@ class StreamPaths:
     def store(self, name: str) -> BatchStore:
         return BatchStore(os.path.join(self.root, name))
 
+    def arrivals(self, name: str) -> ArrivalStore:
+        return ArrivalStore(os.path.join(self.root, name))
+
 
 def read_landing(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder of table ``name`` as a stream, with the declared schema."""
@@ -70,30 +74,35 @@ def run(stream: DataFrame, process, paths: StreamPaths, available_now: bool = Tr
 
 # Attempt history ---------------------------------------------------------------------------------
 
-def _arrival_dates(batch: DataFrame) -> list:
-    """UTC arrival dates in a micro-batch: a handful of values, used for partition pruning."""
-    return [r[0] for r in batch.select(utc_date("received_at").alias("d")).distinct().collect()]
-
-
-def register_attempts(spark: SparkSession, batch: DataFrame, batch_id: int, store: BatchStore):
-    """Store a micro-batch's raw rows; return (rows new to the log, history of the batch's runs).
+def register_attempts(batch: DataFrame, batch_id: int, store: ArrivalStore):
+    """Store a micro-batch's raw rows; return (rows new to the log, history of its runs, the older part of that history).
 
     New rows are the batch's distinct rows not seen in an earlier batch.  The
-    history holds every stored row (distinct) of the runs in this batch.
+    history holds every stored row of the runs in this batch.
     """
-    rows = batch.select(*schemas.RAW_READS.fieldNames()).withColumn("received_date", utc_date("received_at"))
-    dates = _arrival_dates(batch)
-    store.write(rows, batch_id, partition_by="received_date")
-    stored = store.read(spark, upto=batch_id)
-    same_days = stored.where(F.col("received_date").isin(dates))
     raw_cols = schemas.RAW_READS.fieldNames()
-    earlier = same_days.where(F.col("batch") < batch_id).select(*raw_cols).distinct()
-    current = same_days.where(F.col("batch") == batch_id).select(*raw_cols).distinct()
-    new_rows = current.subtract(earlier)
+    rows = batch.select(*raw_cols)
+    store.write(rows, batch_id)
+    stored = store.beside(rows)
+    if stored is None:
+        return rows, rows, rows  # all empty
+    earlier = stored.where(F.col("batch") < batch_id).select(*raw_cols)
+    current = stored.where(F.col("batch") == batch_id).select(*raw_cols)
     runs = current.select("run_id").distinct()
-    history = same_days.select(*raw_cols).join(runs, "run_id", "left_semi")
-    older = earlier.join(runs, "run_id", "left_semi")
-    return new_rows, history, older
+    older = earlier.join(runs, "run_id", "left_semi").select(*raw_cols)
+    return current.subtract(older), current.unionByName(older), older
+
+
+def _not_yet(rows: DataFrame, key: str, batch: DataFrame, batch_id: int, store: ArrivalStore) -> DataFrame:
+    """``rows`` made from ``batch`` whose ``key`` no earlier batch has put into ``store``."""
+    stored = store.beside(batch)
+    return rows if stored is None else rows.join(stored.where(F.col("batch") < batch_id).select(key), key, "left_anti")
+
+
+def _numbered(rows: DataFrame, last_id: int, batch_id: int, time: str, key: str) -> DataFrame:
+    """``rows`` with ``id`` in order of ``time`` and ``key``, after ``last_id`` and all ids of earlier batches."""
+    return running_count(rows, [], time, [F.col(time), F.col(key)], name="_n") \
+        .withColumn("id", F.lit(last_id + batch_id * IDS_PER_BATCH).cast("long") + F.col("_n")).drop("_n")
 
 
 def _clean_of(history: DataFrame):
@@ -112,10 +121,10 @@ def stream_clean_runs(spark: SparkSession, landing: str, root: str, files_per_ba
     longer qualifies gets a tombstone.  Overflowing runs go to a quarantine.
     """
     paths = StreamPaths(root)
-    attempts, clean, quarantine = paths.store("attempts"), paths.store("clean"), paths.store("quarantine")
+    attempts, clean, quarantine = paths.arrivals("attempts"), paths.store("clean"), paths.store("quarantine")
 
     def process(batch: DataFrame, batch_id: int):
-        _, history, _ = register_attempts(spark, batch, batch_id, attempts)
+        _, history, _ = register_attempts(batch, batch_id, attempts)
         history = cut_lineage(history)
         accepted, rejected = _clean_of(history)
         runs = history.select("run_id").distinct()
@@ -167,7 +176,7 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
     late runs land in their own period whatever their arrival.
     """
     paths = StreamPaths(root)
-    attempts, appended = paths.store("attempts"), paths.store("appended")
+    attempts, appended = paths.arrivals("attempts"), paths.arrivals("appended")
     hourly, daily = paths.store("hourly_partials"), paths.store("daily_partials")
     if hourly.read(spark) is None:
         hourly.write(_moment_partials(weather, [utc_hour("created_at").alias("hour")]), -1)
@@ -176,19 +185,13 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
     base_max = weather.select(F.max("id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int):
-        _, history, _ = register_attempts(spark, batch, batch_id, attempts)
-        accepted, _ = _clean_of(history)
-        rows = accepted.select("run_id", "station_id", *schemas.MEASURES, "created_at")
-        before = appended.read(spark, before=batch_id)
-        last_id = base_max
-        if before is not None:
-            rows = rows.join(before.select("run_id"), "run_id", "left_anti")
-            last_id = max(last_id, before.select(F.max("id")).first()[0] or 0)
-        numbered = running_count(rows, [], "created_at", [F.col("created_at"), F.col("run_id")], name="_n")
-        added = numbered.withColumn("id", F.lit(last_id).cast("long") + F.col("_n")).drop("_n")
-        appended.write(added.withColumn("created_date", utc_date("created_at")), batch_id, partition_by="created_date")
-        stored = appended.read(spark)
-        added = added.where(F.lit(False)) if stored is None else stored.where(F.col("batch") == batch_id)
+        _, history, _ = register_attempts(batch, batch_id, attempts)
+        history = cut_lineage(history)
+        arrived = history.groupBy("run_id").agg(F.min("received_at").alias("received_at"))
+        accepted = _clean_of(history)[0].select("run_id", "station_id", *schemas.MEASURES, "created_at")
+        new = _not_yet(accepted, "run_id", history, batch_id, appended).join(arrived, "run_id")
+        added = cut_lineage(_numbered(new, base_max, batch_id, "created_at", "run_id"))
+        appended.write(added, batch_id)
         hourly.write(_moment_partials(added, [utc_hour("created_at").alias("hour")]), batch_id)
         daily.write(_moment_partials(added, ["station_id", utc_day_start("created_at").alias("day")]), batch_id)
 
@@ -209,33 +212,28 @@ def stream_ingest_submissions(spark: SparkSession, landing: str, weather: DataFr
                               files_per_batch: int | None = None, available_now: bool = True):
     """The insert endpoint as a stream: typed rows appended with ids after every earlier id.
 
-    A replayed batch is numbered from the same starting id (earlier batches
-    only), and submissions already appended are skipped.
+    Each batch has ids of its own, so a replay gives the same ones, and
+    submissions already appended are skipped.
     """
     paths = StreamPaths(root)
-    appended, quarantine = paths.store("appended"), paths.store("quarantine")
+    appended, quarantine = paths.arrivals("appended"), paths.store("quarantine")
     base_max = weather.select(F.max("id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int):
         enforced = enforce_schema(parse_submissions(batch))
         quarantine.write(enforced.where(F.col("reject_reason").isNotNull()).join(
             batch.select("submission_id", "body"), "submission_id"), batch_id)
-        ok = enforced.where(F.col("reject_reason").isNull())
-        before = appended.read(spark, before=batch_id)
-        last_id = base_max
-        if before is not None:
-            ok = ok.join(before.select("submission_id"), "submission_id", "left_anti")
-            last_id = max(last_id, before.select(F.max("id")).first()[0] or 0)
-        numbered = running_count(ok, [], "received_at", [F.col("received_at"), F.col("submission_id")], name="_n")
-        rows = numbered.select((F.lit(last_id).cast("long") + F.col("_n")).alias("id"), "submission_id", "station_id",
-                               *schemas.MEASURES, F.col("received_at").alias("created_at"))
-        appended.write(rows.withColumn("created_date", utc_date("created_at")), batch_id, partition_by="created_date")
+        ok = _not_yet(enforced.where(F.col("reject_reason").isNull()), "submission_id", batch, batch_id, appended)
+        appended.write(_numbered(ok, base_max, batch_id, "received_at", "submission_id").select(
+            "id", "submission_id", "station_id", *schemas.MEASURES, "received_at",
+            F.coalesce("received_at", F.current_timestamp()).alias("created_at")), batch_id)
 
     return run(read_landing(spark, landing, "submissions", files_per_batch), process, paths, available_now)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    df = StreamPaths(root).store("appended").read(spark)
+    """The rows that ``stream_ingest_submissions`` appended."""
+    df = StreamPaths(root).arrivals("appended").read(spark)
     if df is None:  # nothing was accepted so far
         df = spark.createDataFrame([], schemas.WEATHER).withColumn("submission_id", F.lit(None).cast("long"))
     return df.select("id", "submission_id", "station_id", *schemas.MEASURES, "created_at")
@@ -271,11 +269,11 @@ def stream_log_counters(spark: SparkSession, landing: str, root: str, files_per_
     version), so they always equal the batch result over the cleaned runs.
     """
     paths = StreamPaths(root)
-    attempts = paths.store("attempts")
+    attempts = paths.arrivals("attempts")
     failures, seen, shares = paths.store("failures"), paths.store("last_seen"), paths.store("outlier_shares")
 
     def process(batch: DataFrame, batch_id: int):
-        new_rows, history, older = register_attempts(spark, batch, batch_id, attempts)
+        new_rows, history, older = register_attempts(batch, batch_id, attempts)
         new_rows = cut_lineage(new_rows)
         flagged = attempt_table(new_rows).where(F.col("attempt") <= MAX_TRIES)
         failures.write(flagged.groupBy("station_id", "sensor", utc_hour("read_at").alias("hour")).agg(
