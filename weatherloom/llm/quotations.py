@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weatherloom.session import cut_lineage
+from weatherloom.session import cut_lineage, work_dir
 
 QUOTE, ATTRIBUTION = r"^(?:[ \t]*>)+", r"(?i)^\s*(?:on\b.*\bwrote|.*\bschrieb\b.*|le\b.*\ba écrit)\s*:\s*$"
 
@@ -115,16 +115,22 @@ def conversations(messages: DataFrame, message: str = "message_id", sent: str =
     ``least_words`` words come last unless the next quote level fits.  A message
     whose quotations aren't found starts a conversation (``depth`` 0), and so does one
     with a null text or time.  Equal messages at one time count as the one with the
-    largest id.  Rows with a null id stay alone.  An empty table gives no rows.
+    largest id.  Rows that share an id are one message, sent at the earliest of their
+    times.  Rows with a null id stay alone.  An empty table gives no rows.  Other
+    columns stay as they are; those named like the results are replaced.
     """
     added = ["own_text", "parent_id", "conversation_id", "depth"]
     messages = messages.drop(*added)
-    parts = messages.withColumn("passages", passages(F.col(text)))
+    parts = messages.select(F.struct(*messages.columns).alias("row"), F.col(message).alias("message"),
+                            F.col(sent).cast("long").alias("sent"), passages(F.col(text)).alias("passages"))
     own = F.flatten(F.transform(F.filter("passages", lambda p: p["level"] == 0), lambda p: p["lines"]))
     clean = F.trim(F.array_join(F.filter(own, lambda x: ~F.rlike(x, F.lit(ATTRIBUTION))), "\n"))
     clean = F.regexp_replace(clean, r"^\s+|\s+$", "")
-    keyed = parts.select(F.col(message).alias("message"), F.col(sent).cast("long").alias("sent"), "passages") \
-        .where("message is not null and sent is not null")
+    # Written once, since what is said and what is quoted both start from it.
+    path = work_dir(messages.sparkSession, "passages")
+    parts.where("message is not null and sent is not null").select(
+        "message", F.min("sent").over(Window.partitionBy("message")).alias("sent"), "passages").write.parquet(path)
+    keyed = messages.sparkSession.read.parquet(path)
     found = _latest_before(_statements(keyed, False, least_words), _statements(keyed, True, least_words), slot)
     links = cut_lineage(found.groupBy("message").agg(F.max_by(
         "parent", F.struct("sure", -F.col("level"), "context", "size", "parent")).alias("parent")))
@@ -137,7 +143,7 @@ def conversations(messages: DataFrame, message: str = "message_id", sent: str =
             "message", "parent", F.coalesce("next", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("still", F.lit(False)).alias("open"))
         roots = cut_lineage(roots.where("not open").unionByName(moved))
-    placed = parts.select(*messages.columns, clean.alias("own_text")).join(
-        roots.select(F.col("message").alias(message), F.col("parent").alias("parent_id"), "root", "depth"), message, "left")
-    return placed.select(*messages.columns, "own_text", "parent_id", F.coalesce("root", message).alias("conversation_id"),
+    placed = parts.select("row", "message", clean.alias("own_text")).join(
+        roots.select("message", "parent", "root", "depth"), "message", "left")
+    return placed.select("row.*", "own_text", F.col("parent").alias("parent_id"), F.coalesce("root", "message").alias("conversation_id"),
                          F.coalesce("depth", F.lit(0)).alias("depth"))
