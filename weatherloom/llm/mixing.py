@@ -49,21 +49,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float) ->
         .select("source", "source_size", "target")
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, source: str = "source",
-        text: str = "text", doc_id: str = "doc_id", seed: int = 7) -> DataFrame:
-    """``docs`` with ``size`` (words), ``source_size``, ``target``, ``copies`` (how often the mix takes it), ``taken`` (words) and ``finish``.
-
-    A document stays whole.  It is taken if at least half of it is served by time 1,
-    so a source misses its target by half a document at most.  ``finish`` is the time
-    of its first pass; ``mixed_documents`` sorts by the time of each pass.  The shuffle follows
-    ``seed``, id and text, so reruns agree.  Null texts have no words and are not
-    taken.  A null source is a source of its own.  Equal rows are documents of their
-    own.  An empty table gives no rows; columns of these names are replaced.
-    """
-    added = ["size", "source_size", "target", "copies", "taken", "finish"]
-    kept = [c for c in docs.columns if c not in added]
+def served(docs: DataFrame, row: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, source: str = "source",
+           text: str = "text", doc_id: str = "doc_id", seed: int = 7) -> DataFrame:
+    """``row`` of each document, with ``size``, ``source_size``, ``target``, ``copies`` and ``finish`` as in ``mix``."""
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
-    rows = docs.select(F.struct(*kept).alias("row"), n_words(text).alias("size"), key.alias("key"),
+    rows = docs.select(row.alias("row"), n_words(text).alias("size"), key.alias("key"),
                        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name"), F.isnull(source).alias("missing")) \
         .withColumn("slot", F.pmod(F.shiftright("key", 20), F.lit(SLOTS)).cast("int"))
     slots = rows.groupBy("name", "missing", "slot").agg(F.sum("size").alias("slot_size"))
@@ -80,14 +70,29 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
                   for n in range(PASSES)), F.lit(0))
     return rows.withColumn("served", served).join(slots, ["name", "missing", "slot"]) \
         .withColumn("served", F.col("served") + F.col("before")).withColumn("copies", copies) \
-        .select("row.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+        .select("row", "size", "source_size", "target", "copies",
                 F.when(F.col("target") > 0, F.col("served") / F.col("target")).alias("finish"))
 
 
+def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """``docs`` without ``text``, with ``size`` (words), ``source_size``, ``target``, ``copies`` (how often the mix takes it), ``taken`` (words) and ``finish``.
+
+    A document stays whole.  It is taken if at least half of it is served by time 1,
+    so a source misses its target by half a document at most.  ``finish`` is the time
+    of its first pass; ``mixed_documents`` sorts by the time of each pass.  The shuffle follows
+    ``seed``, id and text, so reruns agree.  Null texts have no words and are not
+    taken.  A null source is a source of its own.  Equal rows are documents of their
+    own.  An empty table gives no rows; columns of these names are replaced.
+    ``options`` are those of ``served``.
+    """
+    left_out = [text, "size", "source_size", "target", "copies", "taken", "finish"]
+    return served(docs, F.struct(*(c for c in docs.columns if c not in left_out)), text=text, **options).select(
+        "row.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), "finish")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the columns of ``docs``, with a row for each time a document is taken, sorted by when that pass finishes."""
-    rows = mix(docs, **options)
-    passes = F.sequence(F.lit(0), F.col("copies") - 1)
-    return rows.where("copies > 0").select(F.struct(*docs.columns).alias("row"), "finish", (F.col("source_size") / F.col("target")).alias("pass_time"),
-                                           F.explode(passes).alias("pass")) \
+    """The mix itself: a row of ``docs``, all columns unchanged, for each time a document is taken, sorted by when that pass finishes."""
+    passes = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    return served(docs, F.struct(*docs.columns), **options).where("copies > 0").select(
+        "row", "finish", (F.col("source_size") / F.col("target")).alias("pass_time"), passes.alias("pass")) \
         .orderBy(F.col("finish") + F.col("pass") * F.col("pass_time")).select("row.*")
