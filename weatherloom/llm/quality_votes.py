@@ -143,21 +143,19 @@ def verdicts(rows: DataFrame, weights: np.ndarray | None = None, least_words: in
     ``weights`` come from ``trust``; without them, they are estimated from all rows
     that don't fail at once.
     """
-    rules = votes()
+    rules = list(votes().values())
     rows = rows.withColumn("base_failed", (F.col("n_words") < least_words)
-                           | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))) \
-        .withColumn("votes", F.array(*rules.values()))
+                           | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     if weights is None:
         # At most 3 ** 9 combinations of votes reach the driver.
-        seen = rows.where(~F.col("base_failed")).groupBy("votes").count().collect()
+        seen = rows.where(~F.col("base_failed")).groupBy(F.array(*rules).alias("votes")).count().collect()
         patterns = np.array([r["votes"] for r in seen]).reshape(len(seen), len(rules))
         weights = trust(patterns, np.array([r["count"] for r in seen], dtype=float)) if seen else np.zeros((len(rules) + 1, 3))
     score = F.lit(float(weights[-1, 0]))
-    for i, (bad, none, good) in enumerate(weights[:-1].tolist()):
-        vote = F.col("votes")[i]
+    for vote, (bad, none, good) in zip(rules, weights[:-1].tolist()):
         score = score + F.when(vote == -1, bad).when(vote == 0, none).otherwise(good)
     return rows.withColumn("p_good", 1 / (1 + F.exp(-score))) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5)).drop("votes")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
 
 
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
