@@ -397,7 +397,8 @@ def forecast_hourly_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_sensor_failure(spark: SparkSession, folder: str) -> DataFrame:
-    return M.predict_sensor_failure(A.attempt_table(_raw(spark, folder)))
+    raw = _raw(spark, folder)
+    return M.predict_sensor_failure(A.attempt_table(raw), as_of=raw.select(F.max("received_at")).scalar())
 
 
 def station_offsets(spark: SparkSession, folder: str) -> DataFrame:
