@@ -8,6 +8,7 @@ import pytest
 
 from weatherloom import queries
 from weatherloom.operators import summaries as S
+from weatherloom.operators.submissions import enforce_schema, parse_submissions
 from weatherloom.plans import cleaning as C
 from weatherloom.sources.tables import read_table
 
@@ -66,3 +67,8 @@ def test_daily_summary_reads_only_its_columns(spark, small_dir):
 def test_collector_plans_start_no_python(spark, small_dir, name):
     plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().toString()
     assert "FileScan" in plan and not any(node in plan for node in ("Python", "Arrow", "Pandas"))
+
+
+def test_a_filter_does_not_decode_bodies_again(spark, small_dir):
+    accepted = enforce_schema(parse_submissions(read_table(spark, small_dir, "submissions"))).where("reject_reason is null")
+    assert _plan(accepted).count("split(body") == 1

@@ -17,7 +17,7 @@ from weatherloom.operators.submissions import enforce_schema, parse_submissions
 from weatherloom.plans.cleaning import clean_runs
 from weatherloom.sources.tables import read_table
 from weatherloom.streaming import jobs as J
-from weatherloom.streaming.store import ArrivalStore
+from weatherloom.streaming.store import ArrivalStore, BatchStore
 
 
 def drained_in_two(table, order, landing, drain, repeat=True):
@@ -97,3 +97,18 @@ def test_rows_without_a_time_of_arrival(spark, tmp_path):
     store.write(rows, 0)  # a replay
     assert store.beside(rows.where("received_at is null")).count() == 1
     assert store.beside(rows).count() == store.read(spark).count() == 2
+
+
+def files_in(folder):
+    return len(list(folder.rglob("*.parquet")))
+
+
+def test_files_follow_hours_and_dates_not_tasks(spark, tmp_path):
+    start = datetime(2024, 5, 1)
+    rows = attempts_at(spark, *[start + timedelta(hours=n % 3, seconds=n) for n in range(300)]).repartition(8)
+    store = ArrivalStore(str(tmp_path / "attempts"))
+    store.write(rows, 0)
+    assert files_in(tmp_path / "attempts") == 3 and store.read(spark).count() == 300
+    dated = rows.withColumn("created_date", F.expr("date_add(date'2024-05-01', cast(run_id % 4 as int))"))
+    BatchStore(str(tmp_path / "clean")).write(dated, 0, partition_by="created_date")
+    assert files_in(tmp_path / "clean") == 4

@@ -8,24 +8,30 @@ chunked running count, so no single task numbers the whole batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.functions.forms import form_pairs, last_value, strict_number
+from weatherloom.functions.payloads import once
 from weatherloom.operators.sequence import running_count
 from weatherloom.schemas import MEASURE_TYPES, MEASURES
 
 
 def parse_submissions(submissions: DataFrame) -> DataFrame:
-    """Decode each body into the five measures; ``bad_value`` marks a present but unusable value."""
-    df = submissions.withColumn("_pairs", form_pairs("body"))
-    bad = F.lit(False)
-    for m in MEASURES:
-        present, raw = last_value(F.col("_pairs"), m)
-        ok, value = strict_number(raw)
-        df = df.withColumn(m, value)
-        bad = bad | (present & ~ok)
-    return df.select("submission_id", "station_id", "received_at", *MEASURES, bad.alias("bad_value"))
+    """Decode each body into the five measures; ``bad_value`` marks a present but unusable value.
+
+    ``inline`` decodes a body once, however many later filters and columns use its values.
+    """
+    def decoded(pairs: Column) -> Column:
+        values, bad = [], F.lit(False)
+        for m in MEASURES:
+            present, raw = last_value(pairs, m)
+            ok, value = strict_number(raw)
+            values.append(value.alias(m))
+            bad = bad | (present & ~ok)
+        return F.struct(*values, bad.alias("bad_value"))
+
+    return submissions.select("submission_id", "station_id", "received_at", F.inline(F.array(once(form_pairs("body"), decoded))))
 
 
 def enforce_schema(parsed: DataFrame) -> DataFrame:

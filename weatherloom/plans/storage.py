@@ -19,6 +19,7 @@ from weatherloom import schemas
 from weatherloom.functions.timecols import utc_date
 from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import assign_defaults, enforce_schema, parse_submissions
+from weatherloom.session import cut_lineage
 
 WEATHER_COLUMNS = schemas.WEATHER.fieldNames()
 
@@ -81,7 +82,7 @@ def ingest_submissions(spark: SparkSession, submissions: DataFrame, weather: Dat
     their reason, once each.  Submissions already appended are skipped, so a rerun adds
     nothing.
     """
-    enforced = enforce_schema(parse_submissions(submissions))
+    enforced = cut_lineage(enforce_schema(parse_submissions(submissions.repartition("submission_id"))))
     rejected = enforced.where(F.col("reject_reason").isNotNull()).join(
         submissions.select("submission_id", "body"), "submission_id")
     known = try_read(spark, quarantine)

@@ -220,7 +220,7 @@ def stream_ingest_submissions(spark: SparkSession, landing: str, weather: DataFr
     base_max = weather.select(F.max("id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int):
-        enforced = enforce_schema(parse_submissions(batch))
+        enforced = cut_lineage(enforce_schema(parse_submissions(batch.repartition("submission_id"))))
         quarantine.write(enforced.where(F.col("reject_reason").isNotNull()).join(
             batch.select("submission_id", "body"), "submission_id"), batch_id)
         ok = _not_yet(enforced.where(F.col("reject_reason").isNull()), "submission_id", batch, batch_id, appended)

@@ -27,6 +27,8 @@ class BatchStore:
         self.root = root
 
     def write(self, df: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
+        if partition_by:
+            df = df.hint("rebalance", partition_by)  # else every task writes a file for every value
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -63,8 +65,12 @@ class ArrivalStore:
         return F.coalesce(F.pmod(F.floor(F.unix_seconds("received_at") / 3600), F.lit(168)), F.lit(-1)).cast("int")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch; a replay replaces them."""
-        (df.withColumn("hour", self._hour()).withColumn("batch", F.lit(batch_id))
+        """Store the rows of a batch; a replay replaces them.
+
+        Rows are dealt out by hour first, so that an hour has as many files as its size
+        asks for, and not one from every task, and a task sorts a bounded share of them.
+        """
+        (df.withColumn("hour", self._hour()).hint("rebalance", "hour").withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(self.root))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
