@@ -60,8 +60,8 @@ def update_weather_store(spark: SparkSession, raw_reads: DataFrame, submissions:
         _add(spark, weather.withColumns({"run_id": no_id, "submission_id": no_id}), store)
     stored = read_store(spark, store)
     runs, misfits = split_clean(cut_lineage(run_stages(raw_reads).wide))
-    posts = enforce_schema(parse_submissions(submissions)).withColumn(
-        "created_at", F.coalesce("received_at", F.current_timestamp()))
+    posts = cut_lineage(enforce_schema(parse_submissions(submissions.repartition("submission_id"))).withColumn(
+        "created_at", F.coalesce("received_at", F.current_timestamp())))
     refused = posts.where("reject_reason is not null").join(submissions.select("submission_id", "body"), "submission_id")
     rejected = refused.select(F.lit("post").alias("source"), F.col("submission_id").alias("record_id"), "station_id",
                               "created_at", F.col("reject_reason").alias("reason"), F.col("body").alias("content")).unionAll(
