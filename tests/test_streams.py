@@ -112,3 +112,19 @@ def test_files_follow_hours_and_dates_not_tasks(spark, tmp_path):
     dated = rows.withColumn("created_date", F.expr("date_add(date'2024-05-01', cast(run_id % 4 as int))"))
     BatchStore(str(tmp_path / "clean")).write(dated, 0, partition_by="created_date")
     assert files_in(tmp_path / "clean") == 4
+
+
+def test_history_names_the_batch_that_brought_a_row(spark, tmp_path):
+    """Made-up attempts: run 1 gets a repeated row and a late one; run 2 isn't in the second batch."""
+    at = datetime(2024, 5, 1)
+
+    def log(*attempts):
+        return spark.createDataFrame([(run, 7, sensor, 1, attempt, at, at, "crc=1f YES t=21437") for run, sensor, attempt in attempts],
+                                     schemas.RAW_READS)
+    store = ArrivalStore(str(tmp_path / "attempts"))
+    J.register_attempts(log((1, "DS1820", 1), (1, "DS1820", 1), (2, "DS1820", 1)), 0, store)
+    for _ in range(2):  # the second time is a replay
+        history = J.register_attempts(log((1, "DS1820", 1), (1, "DS1820", 2), (1, "other", 1)), 1, store)
+        assert {(r.run_id, r.sensor, r.attempt, r.first_batch, r.temperature) for r in history.collect()} == {
+            (1, "DS1820", 1, 0, 21.437), (1, "DS1820", 2, 1, 21.437), (1, "other", 1, 1, None)}
+        assert history.count() == 3

@@ -39,7 +39,12 @@ def attempt_table(raw_reads: DataFrame, by_run: bool = False, sensors: Sequence[
     df = with_readings(df.where(F.col("_canon").isin(*(s.name for s in sensors))), sensors=sensors)
     if by_run:
         df = df.repartition("run_id")
-    df = df.distinct().withColumn("sensor", F.col("_canon")).drop("_canon")
+    return flag_attempts(df.distinct())
+
+
+def flag_attempts(readings: DataFrame) -> DataFrame:
+    """The attempt table of distinct rows whose payloads ``with_readings`` has read."""
+    df = readings.withColumn("sensor", F.col("_canon")).drop("_canon")
     return flag_sane(df).select("run_id", "station_id", "sensor", "call_seq", "attempt", "read_at", "received_at",
                                 "payload", "parsed", "temperature", "humidity", "pressure", "sane")
 

@@ -49,6 +49,11 @@ def run_stages(raw_reads: DataFrame, materialize: bool = False) -> RunStages:
     all_attempts = attempt_table(raw_reads, by_run=True)
     if materialize:
         all_attempts = cut_lineage(all_attempts)
+    return stages_of(all_attempts)
+
+
+def stages_of(all_attempts: DataFrame) -> RunStages:
+    """The per-run stages of an attempt table that is partitioned by ``run_id``."""
     attempts = pick_usable(all_attempts)
     resolved = resolve_attempts(attempts)
     finals = final_readings(resolved)

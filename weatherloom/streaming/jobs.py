@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom import schemas
+from weatherloom.functions.payloads import canonical_sensor
 from weatherloom.functions.stats import SUMMARY_MEASURES
 from weatherloom.functions.timecols import utc_date, utc_day_start, utc_hour
-from weatherloom.operators.attempts import MAX_TRIES, attempt_table
+from weatherloom.operators.attempts import MAX_TRIES, flag_attempts
 from weatherloom.operators.deliveries import delivery_outcomes
+from weatherloom.operators.extract import with_readings
 from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import enforce_schema, parse_submissions
-from weatherloom.plans.cleaning import CLEAN_COLUMNS, run_stages, split_clean
+from weatherloom.plans.cleaning import CLEAN_COLUMNS, split_clean, stages_of
 from weatherloom.streaming.store import ArrivalStore, BatchStore
 from weatherloom.session import cut_lineage
 
@@ -74,23 +76,30 @@ def run(stream: DataFrame, process, paths: StreamPaths, available_now: bool = Tr
 
 # Attempt history ---------------------------------------------------------------------------------
 
-def register_attempts(batch: DataFrame, batch_id: int, store: ArrivalStore):
-    """Store a micro-batch's raw rows; return (rows new to the log, history of its runs, the older part of that history).
+def register_attempts(batch: DataFrame, batch_id: int, store: ArrivalStore) -> DataFrame:
+    """Store a micro-batch's raw rows; return the history of its runs, partitioned by run.
 
-    New rows are the batch's distinct rows not seen in an earlier batch.  The
-    history holds every stored row of the runs in this batch.
+    The history holds every distinct stored row of the runs in this batch, with
+    its readings and ``first_batch``, the batch that brought it first.  It is
+    written once, so a job shuffles the log and reads its payloads once per batch.
     """
     raw_cols = schemas.RAW_READS.fieldNames()
     rows = batch.select(*raw_cols)
     store.write(rows, batch_id)
     stored = store.beside(rows)
     if stored is None:
-        return rows, rows, rows  # all empty
-    earlier = stored.where(F.col("batch") < batch_id).select(*raw_cols)
-    current = stored.where(F.col("batch") == batch_id).select(*raw_cols)
-    runs = current.select("run_id").distinct()
-    older = earlier.join(runs, "run_id", "left_semi").select(*raw_cols)
-    return current.subtract(older), current.unionByName(older), older
+        history = rows.withColumn("batch", F.lit(batch_id))  # empty
+    else:
+        current = stored.where(F.col("batch") == batch_id)
+        earlier = stored.where(F.col("batch") < batch_id).join(current.select("run_id").distinct(), "run_id", "left_semi")
+        history = current.unionByName(earlier)
+    history = history.repartition("run_id").groupBy(*raw_cols).agg(F.min("batch").alias("first_batch"))
+    return cut_lineage(with_readings(history.withColumn("_canon", canonical_sensor(F.col("sensor")))))
+
+
+def _attempts_of(history: DataFrame) -> DataFrame:
+    """The attempt table of a history; rows of unknown sensors have no readings."""
+    return flag_attempts(history.where(F.col("parsed").isNotNull()))
 
 
 def _not_yet(rows: DataFrame, key: str, batch: DataFrame, batch_id: int, store: ArrivalStore) -> DataFrame:
@@ -106,8 +115,7 @@ def _numbered(rows: DataFrame, last_id: int, batch_id: int, time: str, key: str)
 
 
 def _clean_of(history: DataFrame):
-    stages = run_stages(history)
-    return split_clean(stages.wide)
+    return split_clean(stages_of(_attempts_of(history)).wide)
 
 
 # Jobs --------------------------------------------------------------------------------------------
@@ -124,8 +132,7 @@ def stream_clean_runs(spark: SparkSession, landing: str, root: str, files_per_ba
     attempts, clean, quarantine = paths.arrivals("attempts"), paths.store("clean"), paths.store("quarantine")
 
     def process(batch: DataFrame, batch_id: int):
-        _, history, _ = register_attempts(batch, batch_id, attempts)
-        history = cut_lineage(history)
+        history = register_attempts(batch, batch_id, attempts)
         accepted, rejected = _clean_of(history)
         runs = history.select("run_id").distinct()
         rows = runs.join(accepted.withColumn("present", F.lit(True)), "run_id", "left")
@@ -185,8 +192,7 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
     base_max = weather.select(F.max("id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int):
-        _, history, _ = register_attempts(batch, batch_id, attempts)
-        history = cut_lineage(history)
+        history = register_attempts(batch, batch_id, attempts)
         arrived = history.groupBy("run_id").agg(F.min("received_at").alias("received_at"))
         accepted = _clean_of(history)[0].select("run_id", "station_id", *schemas.MEASURES, "created_at")
         new = _not_yet(accepted, "run_id", history, batch_id, appended).join(arrived, "run_id")
@@ -273,9 +279,9 @@ def stream_log_counters(spark: SparkSession, landing: str, root: str, files_per_
     failures, seen, shares = paths.store("failures"), paths.store("last_seen"), paths.store("outlier_shares")
 
     def process(batch: DataFrame, batch_id: int):
-        new_rows, history, older = register_attempts(batch, batch_id, attempts)
-        new_rows = cut_lineage(new_rows)
-        flagged = attempt_table(new_rows).where(F.col("attempt") <= MAX_TRIES)
+        history = register_attempts(batch, batch_id, attempts)
+        new_rows, older = history.where(F.col("first_batch") == batch_id), history.where(F.col("first_batch") < batch_id)
+        flagged = _attempts_of(new_rows).where(F.col("attempt") <= MAX_TRIES)
         failures.write(flagged.groupBy("station_id", "sensor", utc_hour("read_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("parsed")).alias("unparsed"),
             F.count_if(F.col("parsed") & ~F.col("sane")).alias("insane")), batch_id)
