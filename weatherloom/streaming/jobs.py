@@ -195,7 +195,7 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
         history = register_attempts(batch, batch_id, attempts)
         arrived = history.groupBy("run_id").agg(F.min("received_at").alias("received_at"))
         accepted = _clean_of(history)[0].select("run_id", "station_id", *schemas.MEASURES, "created_at")
-        new = _not_yet(accepted, "run_id", history, batch_id, appended).join(arrived, "run_id")
+        new = cut_lineage(_not_yet(accepted, "run_id", history, batch_id, appended).join(arrived, "run_id"))
         added = cut_lineage(_numbered(new, base_max, batch_id, "created_at", "run_id"))
         appended.write(added, batch_id)
         hourly.write(_moment_partials(added, [utc_hour("created_at").alias("hour")]), batch_id)
