@@ -133,7 +133,7 @@ def stream_clean_runs(spark: SparkSession, landing: str, root: str, files_per_ba
 
     def process(batch: DataFrame, batch_id: int):
         history = register_attempts(batch, batch_id, attempts)
-        accepted, rejected = _clean_of(history)
+        accepted, rejected = split_clean(cut_lineage(stages_of(_attempts_of(history)).wide))
         runs = history.select("run_id").distinct()
         rows = runs.join(accepted.withColumn("present", F.lit(True)), "run_id", "left")
         rows = rows.withColumn("present", F.coalesce("present", F.lit(False)))
