@@ -23,7 +23,7 @@ from weatherloom.llm.tokenizer import BLANK, WordEncoder, definition, id_bytes,
 from weatherloom.llm.words import distinct_words, release_memory, slices, text_bytes
 
 #: Bytes of text in a block, and tokens decoded at a time.
-BLOCK_BYTES, DECODED_TOKENS = 8 << 20, 2 << 20
+BLOCK_BYTES, DECODED_TOKENS = 8 << 20, 1 << 18
 
 
 def _key(texts: pa.Array) -> bytes:
@@ -134,16 +134,16 @@ def decode(encoded: DataFrame, ids: str = "ids", text: str = "decoded", tokenize
     """``encoded`` with the text of its ids in column ``text``: the pieces of the ids, special ones included, with blanks between.
 
     The table of pieces holds one row per id of the vocabulary and is looked up by
-    position.  Null ids give an empty text; an id outside the vocabulary is an error.
+    position.  Tasks get the table (under 1 MB), so none has to load the tokenizer.
+    Null ids give an empty text; an id outside the vocabulary is an error.
     """
-    spec = definition(tokenizer)
+    known = load(definition(tokenizer))
+    pieces = pa.array([known.id_to_token(i) for i in range(known.get_vocab_size())], type=pa.large_string())
+    del known
     encoded = encoded.drop(text)
     schema = T.StructType([*encoded.schema, T.StructField(text, T.StringType())])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = load(spec)
-        pieces = pa.array([known.id_to_token(i) for i in range(known.get_vocab_size())], type=pa.large_string())
-        del known
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False).astype(np.int64) // 4
             part = np.cumsum(sizes) // DECODED_TOKENS

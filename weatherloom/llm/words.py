@@ -86,7 +86,9 @@ def find_words(data: np.ndarray, starts: np.ndarray, lower: bool = False,
         sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values[data[lo:hi]] * _powers["up"][:hi - lo])])
         found.append((mixed((sums[end] - sums[begin]) * _powers["down"][begin]), begin + lo, end - begin))
         lo = hi
-    return tuple(np.concatenate(x) for x in zip(*found))
+    columns = [list(x) for x in zip(*found)]
+    found.clear()
+    return tuple(np.concatenate(columns.pop(0)) for _ in range(3))  # the parts of a column go before the next is put together
 
 
 def word_hashes(texts: pa.Array, lower: bool = False, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +105,25 @@ def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def distinct_words(texts: pa.Array, between: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of ``texts``, the position of each word of the texts among them, and the words in each text.
+    """The distinct words of ``texts`` as they first appear, the position of each word of the texts among them, and the words in each text.
 
     Words of one call are told apart by 64-bit hash and size.
     """
     data, starts = text_bytes(texts)
     hashes, first, sizes = find_words(data, starts, False, between)
-    _, one, codes = np.unique(hashes ^ sizes.astype(np.uint64), return_index=True, return_inverse=True)
-    ends = np.concatenate([[0], np.cumsum(sizes[one])]).astype(np.int64)
-    chars = np.ascontiguousarray(data[runs(first[one], sizes[one])])
+    counts = np.diff(np.searchsorted(first, starts))
+    hashes ^= sizes.astype(np.uint64)
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    del hashes
+    one = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=np.int32(-1)))
+    first, sizes = first[one], sizes[one]
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    edges = np.zeros(len(data) + 1, dtype=np.int8)
+    edges[first] = 1
+    edges[first + sizes] -= 1  # where one text ends and the next begins, a word may follow at once
+    chars = data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
     words = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(ends), pa.py_buffer(chars))
-    return words, codes, np.diff(np.searchsorted(first, starts))
+    return words, codes, counts
 
 
 def windows(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
