@@ -19,26 +19,34 @@ from weatherloom.schemas import RAW_READS, SENSORS
 
 RAW_COLUMNS = RAW_READS.fieldNames()
 MAX_TRIES = 3
+#: Log rows dealt to one task.  A task keeps its rows in memory to remove copies and to sort them.
+ROWS_PER_TASK = 200_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share ``rows``, so that a longer log makes more tasks and not larger ones; counts the rows."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
 
 
 def dedupe_raw_reads(raw_reads: DataFrame) -> DataFrame:
     """Distinct raw rows, all columns unchanged (null equals null)."""
-    return raw_reads.select(*RAW_COLUMNS).distinct()
+    return raw_reads.select(*RAW_COLUMNS).repartition(tasks_for(raw_reads), *RAW_COLUMNS).distinct()
 
 
 def attempt_table(raw_reads: DataFrame, by_run: bool = False, sensors: Sequence[Sensor] = COLLECTOR_SENSORS) -> DataFrame:
     """Flagged readings of the distinct raw rows of ``sensors``, every attempt kept.
 
     Readings are recognised on the scan itself (a narrow step), before any
-    shuffle.  With ``by_run=True`` the rows are then hash-partitioned by
-    ``run_id`` once, and copy removal and every per-run step reuse that.
+    shuffle.  The rows are then hash-partitioned once, before copies are removed:
+    few rows have copies, so a task that looked for them while it scans would only
+    hold its whole share of the log.  With ``by_run=True`` they are partitioned by
+    ``run_id``, and copy removal and every per-run step reuse that.
     Readings depend only on raw columns, so removing copies after recognising
     them equals recognising the distinct rows.
     """
     df = raw_reads.select(*RAW_COLUMNS).withColumn("_canon", canonical_sensor(F.col("sensor")))
     df = with_readings(df.where(F.col("_canon").isin(*(s.name for s in sensors))), sensors=sensors)
-    if by_run:
-        df = df.repartition("run_id")
+    df = df.repartition(tasks_for(raw_reads), *(["run_id"] if by_run else RAW_COLUMNS))
     return flag_attempts(df.distinct())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherloom.functions.payloads import COLLECTOR_SENSORS, CORRECTED_SENSORS, MEASURES, canonical_sensor
-from weatherloom.operators.attempts import RAW_COLUMNS, pick_usable
+from weatherloom.operators.attempts import RAW_COLUMNS, pick_usable, tasks_for
 from weatherloom.operators.extract import with_readings
 from weatherloom.operators.resolve import final_readings, resolve_attempts, runs_wide
 from weatherloom.operators.validate import flag_sane
@@ -26,7 +26,7 @@ def read_twice(raw_reads: DataFrame) -> DataFrame:
         .where(F.col("canon").isin(*(s.name for s in COLLECTOR_SENSORS)))
     for name, sensors in (("logged", COLLECTOR_SENSORS), ("corrected", CORRECTED_SENSORS)):
         rows = with_readings(rows, "canon", sensors).withColumn(name, F.struct(*READING)).drop(*READING)
-    rows = rows.repartition("run_id").distinct().withColumn("sensor", F.col("canon")).drop("canon")
+    rows = rows.repartition(tasks_for(raw_reads), "run_id").distinct().withColumn("sensor", F.col("canon")).drop("canon")
     return rows.withColumn("differs", F.max(~F.col("logged").eqNullSafe(F.col("corrected"))).over(Window.partitionBy("run_id")))
 
 
