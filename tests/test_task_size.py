@@ -35,3 +35,10 @@ def rows_by_task(df):
 def test_copies_are_removed_by_many_small_tasks(log, table):
     sizes = rows_by_task(table(log))
     assert sum(sizes) == RUNS and len(sizes) > 2 * RUNS / MOST * 0.8 and max(sizes) < MOST
+
+
+def test_a_load_is_sorted_by_many_small_tasks(spark, log, tmp_path):
+    log.write.parquet(str(tmp_path / "log"))
+    loaded = attempt_store.ingest_raw_reads(spark, str(tmp_path / "log"), str(tmp_path / "store"))
+    assert len(loaded.inputFiles()) > 2 * RUNS / MOST * 0.8
+    assert_same(loaded.drop("read_date").toPandas(), A.attempt_table(log).toPandas())

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from weatherloom import schemas
 from weatherloom.functions.timecols import utc_date
-from weatherloom.operators.attempts import attempt_table, quarantine_raw_reads
+from weatherloom.operators.attempts import attempt_table, quarantine_raw_reads, tasks_for
 from weatherloom.plans.storage import try_read
 from weatherloom.sources.tables import check_schema
 
@@ -56,10 +56,10 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     return _read(spark, store, "quarantine", QUARANTINE, _loads(spark, store))
 
 
-def _write(attempts: DataFrame, refused: DataFrame, store: str) -> str:
-    """Write the rows of a load, and return its name."""
+def _write(attempts: DataFrame, refused: DataFrame, store: str, tasks: int) -> str:
+    """Write the rows of a load, the attempts sorted by ``tasks`` tasks, and return its name."""
     load = uuid.uuid4().hex
-    attempts.repartitionByRange("read_at").sortWithinPartitions("read_date", "read_at") \
+    attempts.repartitionByRange(tasks, "read_at").sortWithinPartitions("read_date", "read_at") \
         .write.partitionBy("read_date").parquet(f"{store}/attempts/load={load}")
     refused.write.parquet(f"{store}/quarantine/load={load}")
     return load
@@ -82,7 +82,7 @@ def load_attempt_batches(spark: SparkSession, raw_reads: DataFrame, store: str)
         rows = raw_reads.where(span)
         if known is not None:
             rows = rows.join(known.select(F.col("batch_date").alias("known")), F.col("known") == utc_date("received_at"), "left_anti")
-        load = _write(attempt_table(rows).withColumn("read_date", utc_date("read_at")), quarantine_raw_reads(rows), store)
+        load = _write(attempt_table(rows).withColumn("read_date", utc_date("read_at")), quarantine_raw_reads(rows), store, tasks_for(rows))
         runs = rows.groupBy(batch, "run_id").count().groupBy("batch_date").agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_runs"))
         loaded = _read(spark, store, "attempts", ATTEMPTS, [load]).groupBy(batch).agg(F.count("*").alias("loaded"))
         refused = _read(spark, store, "quarantine", QUARANTINE, [load]).groupBy(batch).agg(
@@ -113,7 +113,7 @@ def ingest_raw_reads(spark: SparkSession, source: str, store: str) -> DataFrame:
             old = read_attempts(spark, store)
             attempts = attempts.subtract(old.join(attempts.select("read_date").distinct(), "read_date", "left_semi").select(*attempts.columns))
             refused = refused.subtract(read_quarantine(spark, store))
-        load = _write(attempts, refused, store)
+        load = _write(attempts, refused, store, tasks_for(raw))
         spark.createDataFrame([(f, load) for f in files], "file string, load string").coalesce(1) \
             .write.mode("append").parquet(f"{store}/files")
     return read_attempts(spark, store)
