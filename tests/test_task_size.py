@@ -37,6 +37,11 @@ def test_copies_are_removed_by_many_small_tasks(log, table):
     assert sum(sizes) == RUNS and len(sizes) > 2 * RUNS / MOST * 0.8 and max(sizes) < MOST
 
 
+def test_a_stream_batch_is_shared_by_many_small_tasks(log, tmp_path):
+    sizes = rows_by_task(register_attempts(log, 0, ArrivalStore(str(tmp_path / "attempts"))))
+    assert sum(sizes) == RUNS and len(sizes) > 2 * RUNS / MOST * 0.8 and max(sizes) < MOST
+
+
 def test_a_load_is_sorted_by_many_small_tasks(spark, log, tmp_path):
     log.write.parquet(str(tmp_path / "log"))
     loaded = attempt_store.ingest_raw_reads(spark, str(tmp_path / "log"), str(tmp_path / "store"))

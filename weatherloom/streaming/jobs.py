@@ -25,7 +25,7 @@ from weatherloom import schemas
 from weatherloom.functions.payloads import canonical_sensor
 from weatherloom.functions.stats import SUMMARY_MEASURES
 from weatherloom.functions.timecols import utc_date, utc_day_start, utc_hour
-from weatherloom.operators.attempts import MAX_TRIES, flag_attempts
+from weatherloom.operators.attempts import MAX_TRIES, flag_attempts, tasks_for
 from weatherloom.operators.deliveries import delivery_outcomes
 from weatherloom.operators.extract import with_readings
 from weatherloom.operators.sequence import running_count
@@ -77,23 +77,25 @@ def run(stream: DataFrame, process, paths: StreamPaths, available_now: bool = Tr
 # Attempt history ---------------------------------------------------------------------------------
 
 def register_attempts(batch: DataFrame, batch_id: int, store: ArrivalStore) -> DataFrame:
-    """Store a micro-batch's raw rows; return the history of its runs, partitioned by run.
+    """Store a micro-batch's raw rows; return the history of its runs.
 
     The history holds every distinct stored row of the runs in this batch, with
     its readings and ``first_batch``, the batch that brought it first.  It is
     written once, so a job shuffles the log and reads its payloads once per batch.
+    A larger batch is shared by more tasks, here and in all later steps over its runs.
     """
     raw_cols = schemas.RAW_READS.fieldNames()
     rows = batch.select(*raw_cols)
     store.write(rows, batch_id)
     stored = store.beside(rows)
+    tasks = tasks_for(rows if stored is None else stored)
     if stored is None:
         history = rows.withColumn("batch", F.lit(batch_id))  # empty
     else:
         current = stored.where(F.col("batch") == batch_id)
         earlier = stored.where(F.col("batch") < batch_id).join(current.select("run_id").distinct(), "run_id", "left_semi")
         history = current.unionByName(earlier)
-    history = history.repartition("run_id").groupBy(*raw_cols).agg(F.min("batch").alias("first_batch"))
+    history = history.repartition(tasks, "run_id").groupBy(*raw_cols).agg(F.min("batch").alias("first_batch"))
     return cut_lineage(with_readings(history.withColumn("_canon", canonical_sensor(F.col("sensor")))))
 
 
