@@ -116,8 +116,17 @@ def _numbered(rows: DataFrame, last_id: int, batch_id: int, time: str, key: str)
         .withColumn("id", F.lit(last_id + batch_id * IDS_PER_BATCH).cast("long") + F.col("_n")).drop("_n")
 
 
+def _wide_of(history: DataFrame) -> DataFrame:
+    """The wide rows of a history's runs, by as many tasks as the history has.
+
+    A stored history no longer says that it is partitioned by run, so without the
+    shuffle here each of the stages would have one of its own.
+    """
+    return stages_of(_attempts_of(history).repartition(history.rdd.getNumPartitions(), "run_id")).wide
+
+
 def _clean_of(history: DataFrame):
-    return split_clean(stages_of(_attempts_of(history)).wide)
+    return split_clean(_wide_of(history))
 
 
 # Jobs --------------------------------------------------------------------------------------------
@@ -135,7 +144,7 @@ def stream_clean_runs(spark: SparkSession, landing: str, root: str, files_per_ba
 
     def process(batch: DataFrame, batch_id: int):
         history = register_attempts(batch, batch_id, attempts)
-        accepted, rejected = split_clean(cut_lineage(stages_of(_attempts_of(history)).wide))
+        accepted, rejected = split_clean(cut_lineage(_wide_of(history)))
         runs = history.select("run_id").distinct()
         rows = runs.join(accepted.withColumn("present", F.lit(True)), "run_id", "left")
         rows = rows.withColumn("present", F.coalesce("present", F.lit(False)))
