@@ -11,6 +11,7 @@ from tests.compare import assert_same
 from weatherloom import schemas
 from weatherloom.operators import attempts as A
 from weatherloom.plans import attempt_store
+from weatherloom.streaming import jobs as J
 from weatherloom.streaming.jobs import register_attempts
 from weatherloom.streaming.store import ArrivalStore
 
@@ -42,6 +43,17 @@ def test_a_stream_batch_is_shared_by_many_small_tasks(log, tmp_path):
     assert sum(sizes) == RUNS and len(sizes) > 2 * RUNS / MOST * 0.8 and max(sizes) < MOST
 
 
+def test_new_runs_are_found_and_numbered_by_many_small_tasks(spark, log, tmp_path, monkeypatch):
+    for sensor, payload in (("DS1820", "aa : crc=5c YES\naa t=18250\n"), ("BMP180", '{"temp": 18.4, "pressure": 1000}')):  # made up
+        log = log.unionByName(log.where("sensor = 'AM2302'").withColumns({"sensor": F.lit(sensor), "payload": F.lit(payload)}))
+    log.write.parquet(str(tmp_path / "log"))
+    kept, keep = [], J.cut_lineage
+    monkeypatch.setattr(J, "cut_lineage", lambda df: kept.append(keep(df)) or kept[-1])
+    J.stream_weather_rollups(spark, str(tmp_path / "log"), spark.createDataFrame([], schemas.WEATHER), str(tmp_path / "root"))
+    of_runs = [rows_by_task(df) for df in kept if "created_at" in df.columns]
+    assert len(of_runs) == 2 and all(sum(sizes) == RUNS and max(sizes) < MOST for sizes in of_runs)
+
+
 def test_a_load_is_sorted_by_many_small_tasks(spark, log, tmp_path):
     log.write.parquet(str(tmp_path / "log"))
     loaded = attempt_store.ingest_raw_reads(spark, str(tmp_path / "log"), str(tmp_path / "store"))

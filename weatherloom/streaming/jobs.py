@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherloom import schemas
@@ -28,7 +28,6 @@ from weatherloom.functions.timecols import utc_date, utc_day_start, utc_hour
 from weatherloom.operators.attempts import MAX_TRIES, flag_attempts, tasks_for
 from weatherloom.operators.deliveries import delivery_outcomes
 from weatherloom.operators.extract import with_readings
-from weatherloom.operators.sequence import running_count
 from weatherloom.operators.submissions import enforce_schema, parse_submissions
 from weatherloom.plans.cleaning import CLEAN_COLUMNS, split_clean, stages_of
 from weatherloom.streaming.store import ArrivalStore, BatchStore
@@ -93,7 +92,8 @@ def register_attempts(batch: DataFrame, batch_id: int, store: ArrivalStore) -> D
         history = rows.withColumn("batch", F.lit(batch_id))  # empty
     else:
         current = stored.where(F.col("batch") == batch_id)
-        earlier = stored.where(F.col("batch") < batch_id).join(current.select("run_id").distinct(), "run_id", "left_semi")
+        runs = current.select("run_id").repartition(tasks, "run_id").distinct()
+        earlier = stored.where(F.col("batch") < batch_id).repartition(tasks, "run_id").join(runs, "run_id", "left_semi")
         history = current.unionByName(earlier)
     history = history.repartition(tasks, "run_id").groupBy(*raw_cols).agg(F.min("batch").alias("first_batch"))
     return cut_lineage(with_readings(history.withColumn("_canon", canonical_sensor(F.col("sensor")))))
@@ -104,25 +104,43 @@ def _attempts_of(history: DataFrame) -> DataFrame:
     return flag_attempts(history.where(F.col("parsed").isNotNull()))
 
 
-def _not_yet(rows: DataFrame, key: str, batch: DataFrame, batch_id: int, store: ArrivalStore) -> DataFrame:
-    """``rows`` made from ``batch`` whose ``key`` no earlier batch has put into ``store``."""
-    stored = store.beside(batch)
-    return rows if stored is None else rows.join(stored.where(F.col("batch") < batch_id).select(key), key, "left_anti")
+def _by_run(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """``rows`` dealt out by run to as many tasks as ``history`` has.
 
+    A stored history no longer says that it is partitioned by run, so each step over
+    runs would have a shuffle of its own, into tasks that grow with the batch.  Tables
+    dealt out like this are grouped and joined by run where they are.
+    """
+    return rows.repartition(history.rdd.getNumPartitions(), "run_id")
 
-def _numbered(rows: DataFrame, last_id: int, batch_id: int, time: str, key: str) -> DataFrame:
-    """``rows`` with ``id`` in order of ``time`` and ``key``, after ``last_id`` and all ids of earlier batches."""
-    return running_count(rows, [], time, [F.col(time), F.col(key)], name="_n") \
-        .withColumn("id", F.lit(last_id + batch_id * IDS_PER_BATCH).cast("long") + F.col("_n")).drop("_n")
 
+def _not_yet(rows: DataFrame, key: str, batch: DataFrame, batch_id: int, store: ArrivalStore, tasks: int) -> DataFrame:
+    """``rows`` made from ``batch``, and dealt out by ``key`` to ``tasks``, whose ``key`` no earlier batch has put into ``store``."""
+    stored = store.beside(batch)
+    if stored is None:
+        return rows
+    return rows.join(stored.where(F.col("batch") < batch_id).select(key).repartition(tasks, key), key, "left_anti")
 
-def _wide_of(history: DataFrame) -> DataFrame:
-    """The wide rows of a history's runs, by as many tasks as the history has.
 
-    A stored history no longer says that it is partitioned by run, so without the
-    shuffle here each of the stages would have one of its own.
+def _numbered(rows: DataFrame, last_id: int, batch_id: int, time: str, key: str, tasks: int) -> DataFrame:
+    """``rows`` with ``id`` in order of ``time`` and ``key``, after ``last_id`` and all ids of earlier batches.
+
+    Each of ``tasks`` sorts a range of the rows and counts them; ids start after the rows of the ranges before.
     """
-    return stages_of(_attempts_of(history).repartition(history.rdd.getNumPartitions(), "run_id")).wide
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2 ** 33 - 1))  # without the partition's number
+    rows = cut_lineage(rows.repartitionByRange(tasks, time, key).sortWithinPartitions(time, key)
+                       .withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    first = F.lit(last_id + batch_id * IDS_PER_BATCH + 1).cast("long")
+    return rows.join(F.broadcast(ranges), "_range").withColumn("id", first + F.col("_before") + F.col("_place")).drop(
+        "_range", "_place", "_before")
+
+
+def _wide_of(history: DataFrame) -> DataFrame:
+    """The wide rows of a history's runs, by as many tasks as the history has."""
+    return stages_of(_by_run(_attempts_of(history), history)).wide
 
 
 def _clean_of(history: DataFrame):
@@ -145,8 +163,8 @@ def stream_clean_runs(spark: SparkSession, landing: str, root: str, files_per_ba
     def process(batch: DataFrame, batch_id: int):
         history = register_attempts(batch, batch_id, attempts)
         accepted, rejected = split_clean(cut_lineage(_wide_of(history)))
-        runs = history.select("run_id").distinct()
-        rows = runs.join(accepted.withColumn("present", F.lit(True)), "run_id", "left")
+        runs = _by_run(history.select("run_id"), history).distinct()
+        rows = runs.join(_by_run(accepted, history).withColumn("present", F.lit(True)), "run_id", "left")
         rows = rows.withColumn("present", F.coalesce("present", F.lit(False)))
         clean.write(rows.withColumn("created_date", utc_date("created_at")), batch_id, partition_by="created_date")
         quarantine.write(rejected, batch_id)
@@ -204,10 +222,12 @@ def stream_weather_rollups(spark: SparkSession, landing: str, weather: DataFrame
 
     def process(batch: DataFrame, batch_id: int):
         history = register_attempts(batch, batch_id, attempts)
-        arrived = history.groupBy("run_id").agg(F.min("received_at").alias("received_at"))
+        tasks = history.rdd.getNumPartitions()
+        arrived = _by_run(history.select("run_id", "received_at"), history).groupBy("run_id").agg(
+            F.min("received_at").alias("received_at"))
         accepted = _clean_of(history)[0].select("run_id", "station_id", *schemas.MEASURES, "created_at")
-        new = cut_lineage(_not_yet(accepted, "run_id", history, batch_id, appended).join(arrived, "run_id"))
-        added = cut_lineage(_numbered(new, base_max, batch_id, "created_at", "run_id"))
+        new = cut_lineage(_not_yet(accepted, "run_id", history, batch_id, appended, tasks).join(arrived, "run_id"))
+        added = _numbered(new, base_max, batch_id, "created_at", "run_id", tasks)
         appended.write(added, batch_id)
         hourly.write(_moment_partials(added, [utc_hour("created_at").alias("hour")]), batch_id)
         daily.write(_moment_partials(added, ["station_id", utc_day_start("created_at").alias("day")]), batch_id)
@@ -240,8 +260,10 @@ def stream_ingest_submissions(spark: SparkSession, landing: str, weather: DataFr
         enforced = cut_lineage(enforce_schema(parse_submissions(batch.repartition("submission_id"))))
         quarantine.write(enforced.where(F.col("reject_reason").isNotNull()).join(
             batch.select("submission_id", "body"), "submission_id"), batch_id)
-        ok = _not_yet(enforced.where(F.col("reject_reason").isNull()), "submission_id", batch, batch_id, appended)
-        appended.write(_numbered(ok, base_max, batch_id, "received_at", "submission_id").select(
+        tasks = tasks_for(batch)
+        ok = enforced.where(F.col("reject_reason").isNull()).repartition(tasks, "submission_id")
+        ok = _not_yet(ok, "submission_id", batch, batch_id, appended, tasks)
+        appended.write(_numbered(ok, base_max, batch_id, "received_at", "submission_id", tasks).select(
             "id", "submission_id", "station_id", *schemas.MEASURES, "received_at",
             F.coalesce("received_at", F.current_timestamp()).alias("created_at")), batch_id)
 
@@ -296,8 +318,8 @@ def stream_log_counters(spark: SparkSession, landing: str, root: str, files_per_
         failures.write(flagged.groupBy("station_id", "sensor", utc_hour("read_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("parsed")).alias("unparsed"),
             F.count_if(F.col("parsed") & ~F.col("sane")).alias("insane")), batch_id)
-        known_runs = older.select("run_id").distinct()
-        fresh_runs = new_rows.select("station_id", "run_id").distinct().join(known_runs, "run_id", "left_anti")
+        known_runs = _by_run(older.select("run_id"), history).distinct()
+        fresh_runs = _by_run(new_rows.select("station_id", "run_id"), history).distinct().join(known_runs, "run_id", "left_anti")
         per_station = new_rows.groupBy("station_id").agg(
             F.max("read_at").alias("last_read_at"), F.max("received_at").alias("last_received_at"),
             F.max(F.struct("read_at", "run_id")).alias("last"))
